@@ -191,3 +191,26 @@ def publish_daily_run(
     wh.upsert_history(history, seed=read_table(spark, tables_dir, "job_history"), merge=cur.merge_history)
     counts = snap.agg(F.count(F.lit(1)).alias("n"), F.count_if(enrich.is_active(F.col("deadline"), F.col("run_date"))).alias("a")).first()
     return {"snapshot": counts.n, "active": counts.a, "expired": counts.n - counts.a}
+
+
+# ------------------------------------------------------------------ alerts
+def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One chat message per run date with new postings: totals per board, no posting list.
+
+    The message is built from aggregated counts only, so its size does not
+    grow with the number of postings.
+    """
+    flagged = cur.flagged_snapshots(spark, tables_dir).where("is_new")
+    label = schema.BOARD_LABELS
+    counts = flagged.groupBy("run_date").agg(
+        F.count(F.lit(1)).cast("long").alias("new_postings"),
+        *[F.count_if(F.col("source") == F.lit(label[b])).cast("long").alias(b) for b in schema.BOARD_FILES],
+    )
+    per_board = F.concat_ws(", ", *[F.format_string(f"{label[b]} %d", F.col(b)) for b in schema.BOARD_FILES])
+    message = F.format_string("[%s] 새 채용 공고 %d건 (%s)", F.date_format("run_date", "yyyy-MM-dd"), F.col("new_postings"), per_board)
+    return counts.select("run_date", "new_postings", message.alias("message"))
+
+
+def publish_outbox(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
+    """Write the outbox, one partition per run date (a rerun replaces its messages)."""
+    warehouse.Warehouse(spark, warehouse_dir).write_run_partition("outbox", notification_outbox(spark, tables_dir))

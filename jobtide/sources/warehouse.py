@@ -51,6 +51,15 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def write_batches_by_run(self, df: DataFrame, name: str = "lines") -> None:
+        """Store a micro-batch under (run_date, batch_id) partitions; a replay rewrites them."""
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_date", "batch_id")
+            .parquet(self.path(name))
+        )
+
     def write_full(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name))
 
