@@ -50,8 +50,19 @@ def _u(pattern: str) -> str:
 
 
 # ---------------------------------------------------------------- industry
-def industry_class(company: Column, raw_label: Column, description: Column, title: Column, book: RuleBook) -> Column:
-    """Five-tier first match: exact company, agency word, raw label, text keyword, other."""
+def industry_text(company: Column, description: Column, title: Column) -> Column:
+    """Lower-cased text searched by the keyword tier of the industry rule."""
+    return F.lower(F.concat_ws(" ", description, title, company, F.lit("")))
+
+
+def industry_class(
+    company: Column, raw_label: Column, description: Column, title: Column, book: RuleBook, text: Column | None = None
+) -> Column:
+    """Five-tier first match: exact company, agency word, raw label, text keyword, other.
+
+    ``text`` is ``industry_text`` when the caller has already computed it as a
+    column, so the lower-casing runs once per row rather than once per term.
+    """
     overrides = book.first_labels("company_override")
     tier1 = (
         F.try_element_at(F.create_map(*[x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))]), company)
@@ -61,10 +72,11 @@ def industry_class(company: Column, raw_label: Column, description: Column, titl
     agency_terms = book.terms("agency")
     tier2 = F.when(contains_any(company, agency_terms), F.lit(agency_label(book)))
     tier3 = first_label(raw_label, book.pairs("label_map"), ignore_case=False)
-    text = F.lower(F.concat_ws(" ", description, title, company, F.lit("")))
+    if text is None:
+        text = industry_text(company, description, title)
     tier4 = None
     for cls, terms in book.groups("industry_keyword"):
-        cond = contains_any(text, terms)
+        cond = contains_any(text, terms, lowered=True)
         tier4 = F.when(cond, F.lit(cls)) if tier4 is None else tier4.when(cond, F.lit(cls))
     if tier4 is None:
         tier4 = F.lit(None).cast("string")
@@ -72,10 +84,20 @@ def industry_class(company: Column, raw_label: Column, description: Column, titl
 
 
 # ---------------------------------------------------------------- skills
-def backfill_skills(skills: Column, description: Column, title: Column, source: Column, book: RuleBook) -> Column:
-    """Listed skills, else dictionary skills in description and title, else a marker."""
-    text = F.concat_ws(" ", description, title)
-    found = F.array_join(matched_terms(text, book.skills), ", ")
+def skill_text(description: Column, title: Column) -> Column:
+    return F.concat_ws(" ", description, title)
+
+
+def backfill_skills(
+    skills: Column, description: Column, title: Column, source: Column, book: RuleBook, lowered: Column | None = None
+) -> Column:
+    """Listed skills, else dictionary skills in description and title, else a marker.
+
+    ``lowered`` is the lower-cased ``skill_text`` when already computed as a column.
+    """
+    text = skill_text(description, title)
+    hits = matched_terms(lowered, book.skills, lowered=True) if lowered is not None else matched_terms(text, book.skills)
+    found = F.array_join(hits, ", ")
     return (
         F.when(skills != F.lit(""), skills)
         .when(is_blank(text), F.lit(""))

@@ -39,11 +39,15 @@ def lower_lit(term: str) -> Column:
     return F.lower(F.lit(term))
 
 
-def contains_any(text: Column, terms: Sequence[str], ignore_case: bool = True) -> Column:
-    """True when ``text`` holds any term as a substring."""
+def contains_any(text: Column, terms: Sequence[str], ignore_case: bool = True, lowered: bool = False) -> Column:
+    """True when ``text`` holds any term as a substring.
+
+    With ``lowered`` the text is already lower case (computed once upstream)
+    and only the terms are lowered.
+    """
     if not terms:
         return F.lit(False)
-    hay = F.lower(text) if ignore_case else text
+    hay = F.lower(text) if ignore_case and not lowered else text
     cond = None
     for t in terms:
         c = hay.contains(lower_lit(t) if ignore_case else F.lit(t))
@@ -51,11 +55,11 @@ def contains_any(text: Column, terms: Sequence[str], ignore_case: bool = True) -
     return F.coalesce(cond, F.lit(False))
 
 
-def matched_terms(text: Column, terms: Sequence[str]) -> Column:
+def matched_terms(text: Column, terms: Sequence[str], lowered: bool = False) -> Column:
     """Dictionary terms found in ``text`` ignoring case, in dictionary order, each once."""
     if not terms:
         return F.array().cast("array<string>")
-    hay = F.lower(F.coalesce(text, F.lit("")))
+    hay = F.coalesce(text, F.lit("")) if lowered else F.lower(F.coalesce(text, F.lit("")))
     hits = [F.when(hay.contains(lower_lit(t)), F.lit(t)) for t in terms]
     return F.array_distinct(F.array_compact(F.array(*hits)))
 

@@ -21,11 +21,9 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     Null keys form one group. Output columns are those of ``df`` in order.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        *[F.col(c).alias(c) for c in rest],
-    )
+    order = [c for c in order if c not in keys]
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
     return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
 

@@ -9,6 +9,7 @@ whole daily collection through the curation.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +115,8 @@ def board_exports(spark: SparkSession, tables_dir: str, book: RuleBook | None =
     """The four board exports of every run date, with their search-order columns."""
     book = book or RuleBook.load(spark, tables_dir)
     pages = _pages(spark, tables_dir)
-    parsed = payloads.parsed_html(pages)
+    # Parsed pages feed the saramin cards and the jobkorea lists, details and frames.
+    parsed = payloads.parsed_html(pages).persist(StorageLevel.MEMORY_AND_DISK)
     return {
         schema.WANTED: boards.wanted_export(pages, book),
         schema.SARAMIN: boards.saramin_export(parsed, book),

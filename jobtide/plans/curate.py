@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +52,15 @@ def prior_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_postings(postings: DataFrame, book: RuleBook) -> DataFrame:
     """Industry class, skills (then the skill filter), years and employment type."""
     c = F.col
-    out = postings.withColumn(
-        "industry", enrich.industry_class(c("company"), c("industry"), c("description"), c("title"), book)
-    ).withColumn("skills", enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book))
+    # Lower-cased search texts, computed once per row and shared by every rule term.
+    texts = postings.withColumn("_itext", enrich.industry_text(c("company"), c("description"), c("title"))).withColumn(
+        "_stext", F.lower(enrich.skill_text(c("description"), c("title")))
+    )
+    out = texts.withColumn(
+        "industry", enrich.industry_class(c("company"), c("industry"), c("description"), c("title"), book, c("_itext"))
+    ).withColumn(
+        "skills", enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book, c("_stext"))
+    ).drop("_itext", "_stext")
     out = out.where((c("skills") != F.lit("")) | (c("source") == F.lit(schema.BOARD_LABELS[schema.SARAMIN])))
     years = enrich.experience_years(c("experience"), c("description"), c("title"))
     return out.withColumn("experience", F.coalesce(years.cast("string"), F.lit(""))).withColumn(
@@ -67,15 +74,24 @@ def curate(conformed: DataFrame, book: RuleBook) -> DataFrame:
     return enrich_postings(kept, book).select(*SNAPSHOT_COLUMNS)
 
 
-def curated_snapshots(spark: SparkSession, tables_dir: str, run_date=None, book: RuleBook | None = None) -> DataFrame:
+def curated_snapshots(
+    spark: SparkSession, tables_dir: str, run_date=None, book: RuleBook | None = None, reused: bool = False
+) -> DataFrame:
+    """Curated snapshots of one or all run dates.
+
+    With ``reused`` the result is persisted (memory, spilling to disk), for
+    jobs that read it several times, such as diffs against the previous run;
+    a lost executor's blocks are recomputed from lineage.
+    """
     book = book or RuleBook.load(spark, tables_dir)
     # Identical reloaded lines collapse inside the keep-first passes.
-    return curate(conformed_exports(spark, tables_dir, run_date, distinct=False), book)
+    snaps = curate(conformed_exports(spark, tables_dir, run_date, distinct=False), book)
+    return snaps.persist(StorageLevel.MEMORY_AND_DISK) if reused else snaps
 
 
 def flagged_snapshots(spark: SparkSession, tables_dir: str, book: RuleBook | None = None) -> DataFrame:
     """Every run's curated snapshot with ``is_new`` against the previous run."""
-    snaps = curated_snapshots(spark, tables_dir, book=book)
+    snaps = curated_snapshots(spark, tables_dir, book=book, reused=True)
     return snapshots.flag_new(snaps, prior_snapshot(spark, tables_dir))
 
 

@@ -48,17 +48,22 @@ def _conformed_with_rules(spark: SparkSession, tables_dir: str):
 def classify_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, book = _conformed_with_rules(spark, tables_dir)
     c = F.col
-    return rows.select(
+    texts = rows.withColumn("_itext", enrich.industry_text(c("company"), c("description"), c("title")))
+    return texts.select(
         "export_row",
-        enrich.industry_class(c("company"), c("industry"), c("description"), c("title"), book).alias("industry_class"),
+        enrich.industry_class(c("company"), c("industry"), c("description"), c("title"), book, c("_itext")).alias(
+            "industry_class"
+        ),
     )
 
 
 def backfill_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, book = _conformed_with_rules(spark, tables_dir)
     c = F.col
-    return rows.select(
-        "export_row", enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book).alias("skills")
+    texts = rows.withColumn("_stext", F.lower(enrich.skill_text(c("description"), c("title"))))
+    return texts.select(
+        "export_row",
+        enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book, c("_stext")).alias("skills"),
     )
 
 
@@ -126,7 +131,7 @@ def new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closed_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snaps = cur.curated_snapshots(spark, tables_dir)
+    snaps = cur.curated_snapshots(spark, tables_dir, reused=True)
     return snapshots.closed_urls(snaps, cur.prior_snapshot(spark, tables_dir)).select("run_date", "url")
 
 
@@ -136,7 +141,7 @@ def active_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = RuleBook.load(spark, tables_dir)
-    snaps = cur.curated_snapshots(spark, tables_dir, book=book)
+    snaps = cur.curated_snapshots(spark, tables_dir, book=book, reused=True)
     prior = cur.prior_snapshot(spark, tables_dir)
     return cur.daily_history(snapshots.flag_new(snaps, prior), snapshots.closed_urls(snaps, prior))
 

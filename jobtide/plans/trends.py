@@ -20,7 +20,7 @@ from . import curate as cur
 
 def skill_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings mentioning each skill per run date and their share of the run."""
-    snaps = cur.curated_snapshots(spark, tables_dir)
+    snaps = cur.curated_snapshots(spark, tables_dir, reused=True)
     sizes = snaps.groupBy("run_date").agg(F.count(F.lit(1)).alias("n"))
     counts = stats.skill_pieces(snaps, ["run_date"]).groupBy("run_date", "skill").agg(F.count(F.lit(1)).alias("mentions"))
     return counts.join(sizes, "run_date").select(
@@ -79,7 +79,7 @@ def returning_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_hiring_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snaps = cur.curated_snapshots(spark, tables_dir)
+    snaps = cur.curated_snapshots(spark, tables_dir, reused=True)
     daily = snaps.groupBy("company", "run_date").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.col("industry") == F.lit(schema.AGENCY_CLASS)).alias("agency")
     )
