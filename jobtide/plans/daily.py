@@ -219,3 +219,20 @@ def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_outbox(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
     """Write the outbox, one partition per run date (a rerun replaces its messages)."""
     warehouse.Warehouse(spark, warehouse_dir).write_run_partition("outbox", notification_outbox(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ flagship
+def top_skills_of_run(spark: SparkSession, tables_dir: str, run_date: str | None = None, n: int = 10) -> DataFrame:
+    """Which skills are most in demand on a run, and in what share of its curated postings.
+
+    Curates the run (the latest loaded run date by default), splits skills and
+    ranks them by mentions with their percentage of the run's postings.
+    """
+    from ..operators import stats
+
+    if run_date is None:
+        run_date = read_table(spark, tables_dir, "source_exports").agg(F.max("run_date").alias("d")).first().d
+    snap = cur.curated_snapshots(spark, tables_dir, run_date, reused=True)
+    demand = stats.skill_demand(snap, stats.row_total(snap))
+    ranked = stats.top_k(demand, [F.col("mentions").desc(), F.col("skill").asc()], n)
+    return ranked.select("rank", "skill", "mentions", "ratio")

@@ -37,9 +37,10 @@ def read_export_csv(spark: SparkSession, path: str, file_source: str, run_date:
 
     A missing file or a header-only file yields no rows. Header names are
     stripped of a BOM and spaces; a repeated column keeps its first occurrence;
-    missing canonical columns are added as null and extra columns are kept
-    for ``conform`` to drop. Multi-line quoted descriptions are supported.
-    ``line_no`` is the 1-based position of the line inside the file.
+    missing canonical columns are added as null and extra columns are dropped.
+    Multi-line quoted descriptions are supported. ``line_no`` is the 1-based
+    position of the line inside the file; ``export_row`` is left for the
+    loader to assign.
     """
     out_cols = ["export_row", "run_date", "file_source", "line_no", *schema.POSTING_COLUMNS]
     empty = spark.createDataFrame(
@@ -48,33 +49,35 @@ def read_export_csv(spark: SparkSession, path: str, file_source: str, run_date:
     if not os.path.exists(path) and "://" not in path:
         return empty
     raw = (
-        spark.read.option("header", "true")
+        spark.read.option("header", "false")
         .option("multiLine", "true")
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("inferSchema", "false")
         .csv(path)
     )
-    names = [_clean_header(c) for c in raw.columns]
-    picked: dict[str, Column] = {}
-    for original, clean in zip(raw.columns, names):
-        if clean not in picked:
-            picked[clean] = F.col(f"`{original}`")
     # A multi-line CSV file is read unsplit, as one partition in file order, so
     # the record number inside the partition (low 33 bits of the id) is the
-    # line position.
-    numbered = raw.select(*[picked[c].alias(c) for c in picked]).withColumn(
-        "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    )
+    # line position; record 0 is the header.
+    numbered = raw.withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    header = numbered.where(F.col("_pos") == 0).first()
+    if header is None:
+        return empty
+    picked: dict[str, Column] = {}
+    for col in raw.columns:
+        clean = _clean_header(header[col] or "")
+        if clean and clean not in picked:
+            picked[clean] = F.col(col)
+    body = numbered.where(F.col("_pos") > 0)
     cols = [
         F.lit(None).cast("long").alias("export_row"),
         F.lit(run_date).cast("date").alias("run_date"),
         F.lit(file_source).alias("file_source"),
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
+        F.col("_pos").cast("int").alias("line_no"),
     ]
     for c in schema.POSTING_COLUMNS:
-        cols.append((F.col(c) if c in picked else F.lit(None)).cast("string").alias(c))
-    return numbered.select(*cols).select(*out_cols)
+        cols.append((picked[c] if c in picked else F.lit(None)).cast("string").alias(c))
+    return body.select(*cols).select(*out_cols)
 
 
 def board_label(file_source: Column) -> Column:
