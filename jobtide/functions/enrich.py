@@ -71,7 +71,7 @@ def industry_class(
     )
     agency_terms = book.terms("agency")
     tier2 = F.when(contains_any(company, agency_terms), F.lit(agency_label(book)))
-    tier3 = first_label(raw_label, book.pairs("label_map"), ignore_case=False)
+    tier3 = first_label(raw_label, book.labelled("label_map"), ignore_case=False)
     if text is None:
         text = industry_text(company, description, title)
     tier4 = None

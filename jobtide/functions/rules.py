@@ -52,18 +52,22 @@ class RuleBook:
     def pairs(self, rule_set: str) -> list[tuple[str, str | None]]:
         return list(self.entries.get(rule_set, ()))
 
-    def first_labels(self, rule_set: str) -> dict[str, str | None]:
-        """term -> label, the first entry winning for a repeated term."""
-        out: dict[str, str | None] = {}
-        for t, label in self.entries.get(rule_set, ()):
+    def labelled(self, rule_set: str) -> list[tuple[str, str]]:
+        """(term, label) pairs that carry a label; a term without a label assigns nothing."""
+        return [(t, label) for t, label in self.entries.get(rule_set, ()) if label is not None]
+
+    def first_labels(self, rule_set: str) -> dict[str, str]:
+        """term -> label, the first labelled entry winning for a repeated term."""
+        out: dict[str, str] = {}
+        for t, label in self.labelled(rule_set):
             out.setdefault(t, label)
         return out
 
     def groups(self, rule_set: str) -> list[tuple[str, list[str]]]:
-        """Labels in order of first appearance, each with its terms in order."""
+        """Labels in order of first appearance, each with its terms in order (unlabelled terms skipped)."""
         order: list[str] = []
         members: dict[str, list[str]] = {}
-        for t, label in self.entries.get(rule_set, ()):
+        for t, label in self.labelled(rule_set):
             if label not in members:
                 order.append(label)
                 members[label] = []

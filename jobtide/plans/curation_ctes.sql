@@ -29,7 +29,7 @@ deduped AS (
 ),
 ind_t1 AS (
     SELECT c.export_row, arg_min(r.label, r.term_order) AS lab
-    FROM conformed c JOIN rule_terms r ON r.rule_set = 'company_override' AND c.company = r.term
+    FROM conformed c JOIN rule_terms r ON r.rule_set = 'company_override' AND c.company = r.term AND r.label IS NOT NULL
     GROUP BY 1
 ),
 ind_t2 AS (
@@ -38,11 +38,11 @@ ind_t2 AS (
 ),
 ind_t3 AS (
     SELECT c.export_row, arg_min(r.label, r.term_order) AS lab
-    FROM conformed c JOIN rule_terms r ON r.rule_set = 'label_map' AND contains(c.industry, r.term)
+    FROM conformed c JOIN rule_terms r ON r.rule_set = 'label_map' AND contains(c.industry, r.term) AND r.label IS NOT NULL
     GROUP BY 1
 ),
 class_order AS (
-    SELECT label, min(term_order) AS o FROM rule_terms WHERE rule_set = 'industry_keyword' GROUP BY 1
+    SELECT label, min(term_order) AS o FROM rule_terms WHERE rule_set = 'industry_keyword' AND label IS NOT NULL GROUP BY 1
 ),
 ind_t4 AS (
     SELECT c.export_row, arg_min(r.label, co.o) AS lab
