@@ -17,7 +17,7 @@ from ..functions.rules import RuleBook
 from ..functions.text import contains_any, matched_terms
 from ..operators import dedup, snapshots
 from ..sources import warehouse
-from ..sources.exports import CONFORMED_COLUMNS, distinct_lines
+from ..sources.exports import CONFORMED_COLUMNS
 from ..sources.tables import read_table
 from . import curate as cur
 
@@ -42,18 +42,27 @@ def keep_first_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _conformed_with_rules(spark: SparkSession, tables_dir: str):
-    return cur.conformed_exports(spark, tables_dir), RuleBook.load(spark, tables_dir)
+    return cur.conformed_exports(spark, tables_dir, distinct=False), RuleBook.load(spark, tables_dir)
+
+
+def _per_line(result: DataFrame) -> DataFrame:
+    """One row per export line. Reloaded copies are identical, so their results
+    are too; collapsing after the projection shuffles only the small result
+    columns instead of whole lines."""
+    return result.dropDuplicates(["export_row"])
 
 
 def classify_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, book = _conformed_with_rules(spark, tables_dir)
     c = F.col
     texts = rows.withColumn("_itext", enrich.industry_text(c("company"), c("description"), c("title")))
-    return texts.select(
-        "export_row",
-        enrich.industry_class(c("company"), c("industry"), c("description"), c("title"), book, c("_itext")).alias(
-            "industry_class"
-        ),
+    return _per_line(
+        texts.select(
+            "export_row",
+            enrich.industry_class(c("company"), c("industry"), c("description"), c("title"), book, c("_itext")).alias(
+                "industry_class"
+            ),
+        )
     )
 
 
@@ -61,39 +70,47 @@ def backfill_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, book = _conformed_with_rules(spark, tables_dir)
     c = F.col
     texts = rows.withColumn("_stext", F.lower(enrich.skill_text(c("description"), c("title"))))
-    return texts.select(
-        "export_row",
-        enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book, c("_stext")).alias("skills"),
+    return _per_line(
+        texts.select(
+            "export_row",
+            enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book, c("_stext")).alias("skills"),
+        )
     )
 
 
 def extract_experience_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = cur.conformed_exports(spark, tables_dir)
+    rows = cur.conformed_exports(spark, tables_dir, distinct=False)
     c = F.col
-    return rows.select(
-        "export_row", enrich.experience_years(c("experience"), c("description"), c("title")).alias("experience_years")
+    return _per_line(
+        rows.select(
+            "export_row", enrich.experience_years(c("experience"), c("description"), c("title")).alias("experience_years")
+        )
     )
 
 
 def infer_employment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = cur.conformed_exports(spark, tables_dir)
+    rows = cur.conformed_exports(spark, tables_dir, distinct=False)
     c = F.col
-    return rows.select(
-        "export_row", enrich.employment_type(c("employment_type"), c("title"), c("description")).alias("employment_type")
+    return _per_line(
+        rows.select(
+            "export_row", enrich.employment_type(c("employment_type"), c("title"), c("description")).alias("employment_type")
+        )
     )
 
 
 def normalize_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = distinct_lines(read_table(spark, tables_dir, "source_exports"))
-    return lines.select(
-        "export_row",
-        enrich.normalize_deadline(F.col("deadline"), F.col("file_source"), F.col("run_date")).alias("deadline"),
+    lines = read_table(spark, tables_dir, "source_exports")
+    return _per_line(
+        lines.select(
+            "export_row",
+            enrich.normalize_deadline(F.col("deadline"), F.col("file_source"), F.col("run_date")).alias("deadline"),
+        )
     )
 
 
 def title_keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = RuleBook.load(spark, tables_dir)
-    lines = distinct_lines(read_table(spark, tables_dir, "source_exports"))
+    lines = read_table(spark, tables_dir, "source_exports")
     title = F.coalesce(F.col("title"), F.lit(""))
     flagged = lines.select(
         "export_row",
@@ -102,16 +119,15 @@ def title_keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
         contains_any(title, book.terms("title_require")).alias("required"),
     )
     kept = ~F.col("excluded") & ((F.col("file_source") != F.lit(schema.SARAMIN)) | F.col("required"))
-    return flagged.select("export_row", "excluded", "required", F.coalesce(kept, F.lit(False)).alias("kept"))
+    return _per_line(flagged.select("export_row", "excluded", "required", F.coalesce(kept, F.lit(False)).alias("kept")))
 
 
 def match_skill_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = RuleBook.load(spark, tables_dir)
-    lines = distinct_lines(read_table(spark, tables_dir, "source_exports"))
+    lines = read_table(spark, tables_dir, "source_exports")
     text = F.concat_ws(" ", F.coalesce("description", F.lit("")), F.coalesce("title", F.lit("")))
-    return lines.select("export_row", matched_terms(text, book.skills).alias("matched")).withColumn(
-        "n_matched", F.size("matched").cast("int")
-    )
+    matched = lines.select("export_row", matched_terms(text, book.skills).alias("matched"))
+    return _per_line(matched).withColumn("n_matched", F.size("matched").cast("int"))
 
 
 # ------------------------------------------------------------------ snapshots and diffs
