@@ -132,12 +132,6 @@ def parsed_html(pages: DataFrame) -> DataFrame:
         F.col("source") == F.lit(schema.SARAMIN), F.from_json("body", SARAMIN_WRAPPER)["innerHTML"]
     ).otherwise(F.col("body"))
     slim = good.select(*PAGE_COLUMNS, F.coalesce(html, F.lit("")).alias("html"))
-    # A handful of large input files gives few scan partitions; spread the
-    # Python parse over every core then. Large inputs already have enough
-    # partitions and are not reshuffled.
-    cores = slim.sparkSession.sparkContext.defaultParallelism
-    if slim.rdd.getNumPartitions() < cores:
-        slim = slim.repartition(cores)
     # Repeated fetches parse identically; keep one per page after the parse,
     # so the shuffle carries extracted fields instead of page bodies.
     return slim.mapInPandas(parse_batches, PARSED_SCHEMA).dropDuplicates(["page_id"])
