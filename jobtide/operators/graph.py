@@ -2,9 +2,11 @@
 
 Items (URLs) link through shared keys. Each round moves the smallest item
 label to every key and back to every item with two hash aggregations (partial
-aggregation absorbs hot keys); labels are checkpointed every round so lineage
-stays short and a lost executor recomputes one round, not the whole history.
-Rounds stop when no label changes (at most the graph's diameter).
+aggregation absorbs hot keys), then shortcuts every label to its own label
+(pointer jumping), which collapses long chains in a logarithmic number of
+rounds. Labels are checkpointed every round, so lineage stays short and a lost
+executor recomputes one round, not the whole history. Rounds stop when no
+label changes.
 """
 
 from __future__ import annotations
@@ -14,27 +16,33 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
-MAX_ROUNDS = 100
+MAX_ROUNDS = 200
 
 
 def bipartite_components(edges: DataFrame, item: str, key: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(item, component, size): component = smallest item linked to it, size = items in it."""
     checkpoint_dir(edges.sparkSession)
-    edges = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).checkpoint()
+    edges = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().checkpoint()
     labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
     for _ in range(max_rounds):
         key_label = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("label"))
-        item_label = edges.join(key_label, "key").groupBy("item").agg(F.min("label").alias("new"))
-        updated = (
-            labels.join(item_label, "item", "left")
-            .select("item", F.least("label", F.coalesce("new", "label")).alias("label"), (F.col("new") < F.col("label")).alias("_changed"))
-            .checkpoint()
+        hooked = (
+            edges.join(key_label, "key")
+            .groupBy("item")
+            .agg(F.min("label").alias("new"))
+            .join(labels, "item")
+            .select("item", F.least("label", "new").alias("label"), F.col("label").alias("old"))
         )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("item", "label")
+        # Pointer jumping: adopt the label of one's label when it is smaller.
+        parent = hooked.select(F.col("item").alias("label"), F.col("label").alias("grand"))
+        jumped = hooked.join(parent, "label", "left").select(
+            "item", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
+        ).checkpoint()
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("item", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("item").alias(item), F.col("label").alias("component"), "size"
-    )
+    return labels.join(sizes, "label").select(F.col("item").alias(item), F.col("label").alias("component"), "size")
