@@ -208,6 +208,7 @@ def publish_daily_run(
     wh.write_run_partition("new_postings", new.select("run_date", "url", "source", "company", "title", "deadline"))
     active = snapshots.active_only(snap)
     wh.write_full("active_postings", active)
+    wh.write_csv("active_postings_csv", active.drop("run_date"))
     stats = cur.run_stats(cur.export_lines(spark, tables_dir, day))
     wh.write_partition("run_log", stats, "date", seed=read_table(spark, tables_dir, "run_log"))
     history = cur.daily_history(flagged, closed)

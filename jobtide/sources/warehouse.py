@@ -63,6 +63,10 @@ class Warehouse:
     def write_full(self, name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def write_csv(self, name: str, df: DataFrame) -> None:
+        """Full refresh as UTF-8 CSV with a header, for spreadsheet consumers."""
+        df.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").csv(self.path(name))
+
     def write_partition(self, name: str, df: DataFrame, column: str, seed: DataFrame | None = None) -> None:
         """Add ``df`` as its own batch, seeding the table once with ``seed`` rows.
 
