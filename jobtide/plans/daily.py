@@ -255,3 +255,22 @@ def top_skills_of_run(spark: SparkSession, tables_dir: str, run_date: str | None
     demand = stats.skill_demand(snap, stats.row_total(snap))
     ranked = stats.top_k(demand, [F.col("mentions").desc(), F.col("skill").asc()], n)
     return ranked.select("rank", "skill", "mentions", "ratio")
+
+
+def publish_all_runs(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
+    """Replay every run date: flagged snapshots, new, closed and active postings per run partition.
+
+    Run dates depend on each other only through the previous snapshot, which
+    the plan joins in, so all dates are written in one pass; each run date is
+    its own partition and a rerun replaces it.
+    """
+    wh = warehouse.Warehouse(spark, warehouse_dir)
+    book = RuleBook.load(spark, tables_dir)
+    snaps = cur.curated_snapshots(spark, tables_dir, book=book, reused=True)
+    prior = cur.prior_snapshot(spark, tables_dir)
+    flagged = snapshots.flag_new(snaps, prior)
+    wh.write_run_partition("snapshots", flagged)
+    wh.write_run_partition("new_postings", flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline"))
+    wh.write_run_partition("closed_postings", snapshots.closed_urls(snaps, prior))
+    wh.write_run_partition("active_postings", snapshots.active_only(snaps))
+    snaps.unpersist()
