@@ -13,7 +13,7 @@ HERE = Path(__file__).parent
 SHARED = {"{{curation}}": "curation_ctes.sql"}
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text(encoding="utf-8")
     for marker, file in SHARED.items():
         if marker in text:
@@ -21,5 +21,5 @@ def reference_sql(name: str) -> str:
     return text
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {p.stem: reference_sql(p.stem) for p in sorted(HERE.glob("*.sql")) if p.name not in SHARED.values()}
+def all_statements() -> dict[str, str]:
+    return {p.stem: statement(p.stem) for p in sorted(HERE.glob("*.sql")) if p.name not in SHARED.values()}
