@@ -43,15 +43,17 @@ def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.quarantine(_pages(spark, tables_dir))
 
 
-def publish_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write bad fetches to ``<out_dir>/quarantine`` and good ones to ``<out_dir>/pages``."""
+def publish_quarantine(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
+    """Write bad fetches to the ``quarantine`` table and good ones to ``pages`` (read by the export jobs)."""
+    from ..sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, warehouse_dir)
     pages = _pages(spark, tables_dir)
     reason = payloads.bad_reason(F.col("source"), F.col("status"), F.col("body"))
     tagged = pages.withColumn("reason", reason)
-    tagged.where(F.col("reason").isNotNull()).dropDuplicates(["page_id"]).write.mode("overwrite").partitionBy("run_date").parquet(
-        f"{out_dir}/quarantine"
-    )
-    tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").partitionBy("run_date").parquet(f"{out_dir}/pages")
+    dates = [r.run_date for r in pages.select("run_date").distinct().collect()]
+    wh.write_runs("quarantine", tagged.where(F.col("reason").isNotNull()).dropDuplicates(["page_id"]), keys=dates)
+    wh.write_runs("pages", tagged.where(F.col("reason").isNull()).drop("reason"), keys=dates)
 
 
 def unpack_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,9 +194,10 @@ def publish_collection(spark: SparkSession, tables_dir: str, warehouse_dir: str)
     wh = Warehouse(spark, warehouse_dir)
     book = RuleBook.load(spark, tables_dir)
     exports = board_exports(spark, tables_dir, book)
+    dates = [r.run_date for r in _pages(spark, tables_dir).select("run_date").distinct().collect()]
     for board, df in exports.items():
-        wh.write_run_partition(f"exports/{board}", df.select(*EXPORT_COLUMNS[board]))
-    wh.write_run_partition("snapshots", curate_from_payloads(spark, tables_dir))
+        wh.write_runs(f"exports_{board}", df.select(*EXPORT_COLUMNS[board]), keys=dates)
+    wh.write_runs("snapshots", curate_from_payloads(spark, tables_dir), keys=dates)
 
 
 # ------------------------------------------------------------------ paging

@@ -182,12 +182,13 @@ def publish_daily_run(
 ) -> dict[str, int]:
     """Curate ``run_date`` and publish its outputs under ``warehouse_dir``.
 
-    Writes the run's snapshot and new postings as the run's partition
-    (replacing an earlier write of the same date), the active postings as a
-    full refresh of the serving table, the run's row of the run log (its own
-    partition) and the merged history. The previous snapshot is the latest
-    published run before ``run_date``, or the prior snapshot table on a first
-    run, so a rerun of the same date gives the same outputs.
+    Writes the run's snapshot and new postings keyed by the run date (a rerun
+    supersedes the earlier write of that date), the active postings as a new
+    version of the serving table (also as CSV), the run's row of the run log
+    (earlier log rows stay as they are) and the merged history. The previous
+    snapshot is the latest published run before ``run_date``, or the prior
+    snapshot table on a first run, so a rerun of the same date gives the same
+    outputs.
     """
     checkpoint_dir(spark)
     book = RuleBook.load(spark, tables_dir)
@@ -198,19 +199,22 @@ def publish_daily_run(
     if prev is None:
         prev = cur.prior_snapshot(spark, tables_dir)
     prev_urls = prev.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
+    # Cut lineage: the snapshot feeds five outputs.
     snap = snap.checkpoint()
     new = snap.join(prev_urls, "url", "left_anti")
     closed = prev_urls.join(snap.select("url"), "url", "left_anti").select(F.lit(day).alias("run_date"), "url")
     flagged = snap.join(prev_urls.withColumn("_seen", F.lit(True)), "url", "left").select(
         *snap.columns, F.col("_seen").isNull().alias("is_new")
     )
-    wh.write_run_partition("snapshots", snap)
-    wh.write_run_partition("new_postings", new.select("run_date", "url", "source", "company", "title", "deadline"))
+    wh.write_runs("snapshots", snap, keys=[day])
+    wh.write_runs("new_postings", new.select("run_date", "url", "source", "company", "title", "deadline"), keys=[day])
     active = snapshots.active_only(snap)
-    wh.write_full("active_postings", active)
-    wh.write_csv("active_postings_csv", active.drop("run_date"))
+    wh.write_table("active_postings", active)
+    wh.write_table("active_postings_csv", active.drop("run_date"), fmt="csv")
+    if not wh.exists("run_log_seed"):
+        wh.write_table("run_log_seed", read_table(spark, tables_dir, "run_log"))
     stats = cur.run_stats(cur.export_lines(spark, tables_dir, day))
-    wh.write_partition("run_log", stats, "date", seed=read_table(spark, tables_dir, "run_log"))
+    wh.write_runs("run_log", stats, keys=[day.isoformat()], column="date", partition=False)
     history = cur.daily_history(flagged, closed)
     wh.upsert_history(history, seed=read_table(spark, tables_dir, "job_history"), merge=cur.merge_history)
     counts = snap.agg(F.count(F.lit(1)).alias("n"), F.count_if(enrich.is_active(F.col("deadline"), F.col("run_date"))).alias("a")).first()
@@ -237,7 +241,7 @@ def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_outbox(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
     """Write the outbox, one partition per run date (a rerun replaces its messages)."""
-    warehouse.Warehouse(spark, warehouse_dir).write_run_partition("outbox", notification_outbox(spark, tables_dir))
+    warehouse.Warehouse(spark, warehouse_dir).write_runs("outbox", notification_outbox(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ flagship
@@ -261,16 +265,17 @@ def publish_all_runs(spark: SparkSession, tables_dir: str, warehouse_dir: str) -
     """Replay every run date: flagged snapshots, new, closed and active postings per run partition.
 
     Run dates depend on each other only through the previous snapshot, which
-    the plan joins in, so all dates are written in one pass; each run date is
-    its own partition and a rerun replaces it.
+    the plan joins in, so all dates are written in one pass; a rerun
+    supersedes every run date it covers.
     """
     wh = warehouse.Warehouse(spark, warehouse_dir)
     book = RuleBook.load(spark, tables_dir)
     snaps = cur.curated_snapshots(spark, tables_dir, book=book, reused=True)
     prior = cur.prior_snapshot(spark, tables_dir)
     flagged = snapshots.flag_new(snaps, prior)
-    wh.write_run_partition("snapshots", flagged)
-    wh.write_run_partition("new_postings", flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline"))
-    wh.write_run_partition("closed_postings", snapshots.closed_urls(snaps, prior))
-    wh.write_run_partition("active_postings", snapshots.active_only(snaps))
+    dates = [r.run_date for r in snaps.select("run_date").distinct().collect()]
+    wh.write_runs("snapshots", flagged, keys=dates)
+    wh.write_runs("new_postings", flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline"), keys=dates)
+    wh.write_runs("closed_postings", snapshots.closed_urls(snaps, prior), keys=dates)
+    wh.write_runs("active_postings", snapshots.active_only(snaps), keys=dates)
     snaps.unpersist()

@@ -209,12 +209,15 @@ MARKET_TABLES = (
 
 
 def publish_market_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write every market table under ``out_dir``; return (table, rows) read back."""
+    """Write every market table as a new version under ``out_dir``; return (table, rows) read back."""
+    from ..sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, out_dir)
     manifest = []
     for name, job in MARKET_TABLES:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        job(spark, tables_dir).write.mode("overwrite").parquet(path)
-        manifest.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows"))
+        wh.write_table(name, job(spark, tables_dir))
+        written = wh.read_table(name)
+        manifest.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows"))
     out = manifest[0]
     for m in manifest[1:]:
         out = out.unionByName(m)

@@ -1,26 +1,34 @@
-"""Published tables of the curation: run-partitioned snapshots, serving table and logs.
-
-Writes are idempotent per run: run-keyed tables are partitioned by
-``run_date`` and written with dynamic partition overwrite, so a rerun or a
-retried task replaces exactly its own partition. Whole-table rewrites first
-checkpoint the new content to the cluster's checkpoint folder, so a table is
-never overwritten while it is still being read.
+"""Published tables of the curation: run-keyed snapshots, serving tables and logs.
+
+Writes never delete: every write adds a new version folder (``v=<version>``)
+and then records, in the table's manifest, which keys (run dates) that version
+covers. A reader sees, for every key, the rows of the latest version that
+covers it, so a rerun or a replayed micro-batch supersedes earlier output
+instead of adding to it, and a write that died before its manifest entry is
+never seen. Versions are ordered by time; old versions stay until an operator
+expires them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..session import checkpoint_dir
+ALL = "*"  # manifest key of whole-table versions
+
+
+def new_version() -> str:
+    """Sortable, unique version id."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class Warehouse:
-    """Tables stored as Parquet folders under one root."""
+    """Versioned Parquet tables under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -29,78 +37,111 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        path = self.path(name)
-        if "://" not in path:
-            return os.path.isdir(path) and any(not f.startswith((".", "_")) for f in os.listdir(path))
+    def manifest_path(self, name: str) -> str:
+        return f"{self.root}/manifests/{name}"
+
+    def _manifest(self, name: str) -> DataFrame | None:
         try:
-            self.spark.read.parquet(path).schema
-            return True
+            return self.spark.read.parquet(self.manifest_path(name))
         except AnalysisException:
-            return False
-
-    def read(self, name: str) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(name)) if self.exists(name) else None
-
-    def write_run_partition(self, name: str, df: DataFrame, column: str = "run_date") -> None:
-        """Replace the partitions of ``column`` values present in ``df``."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(self.path(name))
-        )
-
-    def write_batches_by_run(self, df: DataFrame, name: str = "lines") -> None:
-        """Store a micro-batch under (run_date, batch_id) partitions; a replay rewrites them."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date", "batch_id")
-            .parquet(self.path(name))
-        )
-
-    def write_full(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
-
-    def write_csv(self, name: str, df: DataFrame) -> None:
-        """Full refresh as UTF-8 CSV with a header, for spreadsheet consumers."""
-        df.write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").csv(self.path(name))
-
-    def write_partition(self, name: str, df: DataFrame, column: str, seed: DataFrame | None = None) -> None:
-        """Add ``df`` as its own batch, seeding the table once with ``seed`` rows.
-
-        Seeded rows live in batch 'seed' and are never rewritten; a rerun of a
-        date replaces only that date's 'run' batch.
+            return None
+
+    def _commit(self, name: str, version: str, keys: list[str]) -> None:
+        rows = [(k, version) for k in keys]
+        self.spark.createDataFrame(rows, "key string, v string").write.mode("append").parquet(self.manifest_path(name))
+
+    def exists(self, name: str) -> bool:
+        return self._manifest(name) is not None
+
+    # ------------------------------------------------------------------ writes
+    def write_runs(
+        self, name: str, df: DataFrame, keys: list | None = None, column: str = "run_date", partition: bool = True
+    ) -> str:
+        """Add a version holding the rows of the given run dates.
+
+        ``keys`` lists the run dates this version replaces (defaults to those
+        present in ``df``); a listed date without rows becomes empty. With
+        ``partition`` the rows are also laid out by ``column`` so readers of
+        one run date prune the others.
         """
-        if seed is not None and not self.exists(name):
-            self._write_batches(name, seed.withColumn("batch", F.lit("seed")), column)
-        self._write_batches(name, df.withColumn("batch", F.lit("run")), column)
-
-    def _write_batches(self, name: str, df: DataFrame, column: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", column)
-            .parquet(self.path(name))
-        )
+        version = new_version()
+        if keys is None:
+            keys = [r[0] for r in df.select(column).distinct().collect()]
+        layout = ("v", column) if partition else ("v",)
+        df.withColumn("v", F.lit(version)).write.mode("append").partitionBy(*layout).parquet(self.path(name))
+        self._commit(name, version, [str(k) for k in keys])
+        return version
+
+    def write_table(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
+        """Add a version holding the whole table."""
+        version = new_version()
+        writer = df.write.mode("append")
+        if fmt == "csv":
+            writer.option("header", "true").option("encoding", "UTF-8").csv(f"{self.path(name)}/v={version}")
+        else:
+            writer.parquet(f"{self.path(name)}/v={version}")
+        self._commit(name, version, [ALL])
+        return version
+
+    def append_log(self, name: str, df: DataFrame, column: str = "run_date") -> str:
+        """Add a version whose rows join every earlier version (an append-only log)."""
+        version = new_version()
+        df.withColumn("v", F.lit(version)).write.mode("append").partitionBy("v", column).parquet(self.path(name))
+        self._commit(name, version, ["log"])
+        return version
+
+    # ------------------------------------------------------------------ reads
+    def read_log(self, name: str) -> DataFrame | None:
+        """Rows of every committed version of an append-only log."""
+        manifest = self._manifest(name)
+        if manifest is None:
+            return None
+        data = self.spark.read.parquet(self.path(name))
+        return data.join(manifest.select("v").distinct(), "v", "left_semi").drop("v")
+
+    def read_runs(self, name: str, column: str = "run_date") -> DataFrame | None:
+        """Rows of the latest version of every run date."""
+        manifest = self._manifest(name)
+        if manifest is None:
+            return None
+        data = self.spark.read.parquet(self.path(name))
+        latest = manifest.groupBy("key").agg(F.max("v").alias("v"))
+        keyed = data.withColumn("_key", F.col(column).cast("string"))
+        rows = keyed.join(latest.withColumnRenamed("key", "_key"), ["_key", "v"]).drop("_key", "v")
+        return rows.select(column, *[c for c in rows.columns if c != column])
+
+    def read_table(self, name: str, fmt: str = "parquet") -> DataFrame | None:
+        """The latest whole-table version."""
+        manifest = self._manifest(name)
+        if manifest is None:
+            return None
+        latest = manifest.where(F.col("key") == F.lit(ALL)).agg(F.max("v").alias("v")).first().v
+        path = f"{self.path(name)}/v={latest}"
+        if fmt == "csv":
+            return self.spark.read.option("header", "true").option("encoding", "UTF-8").csv(path)
+        return self.spark.read.parquet(path)
+
+    def latest_path(self, name: str) -> str | None:
+        manifest = self._manifest(name)
+        if manifest is None:
+            return None
+        return f"{self.path(name)}/v={manifest.agg(F.max('v').alias('v')).first().v}"
 
     def previous_snapshot(self, run_date: dt.date, name: str = "snapshots") -> DataFrame | None:
         """Snapshot of the latest published run date before ``run_date``."""
-        snaps = self.read(name)
+        snaps = self.read_runs(name)
         if snaps is None:
             return None
-        latest = snaps.where(F.col("run_date") < F.lit(run_date)).agg(F.max("run_date").alias("d")).first()
+        before = snaps.where(F.col("run_date") < F.lit(run_date))
+        latest = before.agg(F.max("run_date").alias("d")).first()
         if latest is None or latest.d is None:
             return None
-        return snaps.where(F.col("run_date") == F.lit(latest.d))
+        return before.where(F.col("run_date") == F.lit(latest.d))
 
     def upsert_history(self, recomputed: DataFrame, seed: DataFrame, merge, name: str = "job_history") -> DataFrame:
-        """Merge recomputed history rows into the stored history (seeded once)."""
-        checkpoint_dir(self.spark)
-        existing = self.read(name)
+        """New history version: the stored history (seeded once) merged with recomputed rows."""
+        existing = self.read_table(name)
         if existing is None:
             existing = seed
-        merged = merge(existing, recomputed).checkpoint()
-        merged.write.mode("overwrite").parquet(self.path(name))
-        return merged
+        self.write_table(name, merge(existing, recomputed))
+        return self.read_table(name)

@@ -3,9 +3,8 @@
 Export files land in a folder (Parquet, the ``source_exports`` columns), in
 landing order, and can arrive days after their run date. Every job here is
 restartable from its checkpoint: sinks are either Spark's exactly-once file
-sink or ``foreachBatch`` writers whose every write is an idempotent overwrite
-of partitions keyed by run date (or micro-batch id), so a replayed batch
-rewrites the same partitions with the same content.
+sink or ``foreachBatch`` writers that publish versions keyed by run date, so
+a replayed batch supersedes its own earlier output with the same content.
 """
 
 from __future__ import annotations
@@ -60,18 +59,20 @@ def start_dedup_exports(lines: DataFrame, clean_dir: str, checkpoint: str, avail
 
 
 # ------------------------------------------------------------------ run counts
-def start_run_counts(lines: DataFrame, counts_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_run_counts(lines: DataFrame, warehouse_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep (run_date, file_source, rows, last_loaded) current as files land.
 
-    The aggregate has one row per run and board, so complete mode rewrites the
-    whole small table each batch; a replayed batch rewrites it identically.
+    The aggregate has one row per run and board, so complete mode publishes
+    the whole small table as a new version of ``run_counts`` each batch; a
+    replayed batch publishes the same content again.
     """
+    wh = Warehouse(lines.sparkSession, warehouse_dir)
     counts = deduplicated(lines).groupBy("run_date", "file_source").agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.max("loaded_at").alias("last_loaded")
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_dir)
+        wh.write_table("run_counts", batch)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint, available_now)
@@ -81,9 +82,9 @@ def start_run_counts(lines: DataFrame, counts_dir: str, checkpoint: str, availab
 class IncrementalCuration:
     """Curates run dates as their export files land.
 
-    State lives in the warehouse: landed lines (partitioned by run date and
-    micro-batch), the curated snapshot of every run date, and the flagged
-    snapshots and new-posting alerts. A batch recomputes the snapshots of the
+    State lives in the warehouse: the log of landed lines, the curated
+    snapshot of every run date, and the flagged snapshots and new-posting
+    alerts, each versioned by run date. A batch recomputes the snapshots of the
     run dates it touched and the new-posting flags of those dates and of the
     run date following each, so late files give the same final state as an
     in-order load.
@@ -99,16 +100,17 @@ class IncrementalCuration:
         touched = [r.run_date for r in batch.select("run_date").distinct().collect()]
         if not touched:
             return
-        self.wh.write_batches_by_run(batch.withColumn("batch_id", F.lit(batch_id)))
-        lines = self.wh.read("lines").where(F.col("run_date").isin(touched)).drop("batch_id")
+        # A replayed batch appends its lines again; identical copies collapse in curation.
+        self.wh.append_log("lines", batch)
+        lines = self.wh.read_log("lines").where(F.col("run_date").isin(touched))
         curated = cur.curate(conform(lines, distinct=False), self.book)
-        self.wh.write_run_partition("snapshots", curated)
-        all_snaps = self.wh.read("snapshots")
+        self.wh.write_runs("snapshots", curated, keys=touched)
+        all_snaps = self.wh.read_runs("snapshots")
         targets = self._with_successors(all_snaps, touched)
         flagged = flag_dates(all_snaps, self.prior, targets)
-        self.wh.write_run_partition("flagged", flagged)
+        self.wh.write_runs("flagged", flagged, keys=targets)
         alerts = flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline")
-        self.wh.write_run_partition("alerts", alerts)
+        self.wh.write_runs("alerts", alerts, keys=targets)
 
     def _with_successors(self, snaps: DataFrame, touched: list[dt.date]) -> list[dt.date]:
         """The touched run dates plus the run date that follows each of them."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobtide.operators import dedup
 from jobtide.plans import curate as cur
 from jobtide.plans import daily
+from jobtide.sources.warehouse import Warehouse
 
 from .tables import CASE_LINES, CASE_PRIOR, export_row, prior_row, write_tables
 
@@ -114,11 +115,15 @@ def test_publish_daily_run_is_idempotent(spark, scratch):
     first = daily.publish_daily_run(spark, folder, out, "2026-06-12")
     again = daily.publish_daily_run(spark, folder, out, "2026-06-12")
     assert first == again == {"snapshot": 3, "active": 2, "expired": 1}
-    snaps = spark.read.parquet(out + "/snapshots")
+    wh = Warehouse(spark, out)
+    snaps = wh.read_runs("snapshots")
     assert snaps.where(F.col("run_date") == DAY).count() == 3
-    assert urls(spark.read.parquet(out + "/new_postings").where(F.col("run_date") == DAY)) == ["u4", "u6"]
-    assert urls(spark.read.parquet(out + "/active_postings")) == ["u1", "u6"]
-    log = spark.read.parquet(out + "/run_log")
-    assert log.count() == 3 and log.where("date = '2026-06-12'").first().total == 6
-    hist = spark.read.parquet(out + "/job_history")
+    assert snaps.count() == 5
+    assert urls(wh.read_runs("new_postings").where(F.col("run_date") == DAY)) == ["u4", "u6"]
+    assert urls(wh.read_table("active_postings")) == ["u1", "u6"]
+    assert wh.read_table("active_postings_csv", fmt="csv").count() == 2
+    runs = wh.read_runs("run_log", column="date")
+    assert runs.count() == 2 and runs.where("date = '2026-06-12'").first().total == 6
+    assert wh.read_table("run_log_seed").count() == 1
+    hist = wh.read_table("job_history")
     assert hist.count() == 2 and hist.where("date = '2026-06-12'").first().closed_jobs == 1

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from jobtide.plans import collect, daily, reports
+from jobtide.sources.warehouse import Warehouse
 
 from .pages import write_pages
 from .tables import CASE_LINES, CASE_PRIOR, export_row, write_tables
@@ -18,10 +19,11 @@ def test_publish_all_runs_matches_jobs(spark, scratch):
     out = scratch + "/out"
     daily.publish_all_runs(spark, folder, out)
     daily.publish_all_runs(spark, folder, out)
-    snaps = spark.read.parquet(out + "/snapshots")
+    wh = Warehouse(spark, out)
+    snaps = wh.read_runs("snapshots")
     assert snaps.count() == daily.curate_all_runs(spark, folder).count() == 4
-    assert sorted(r.url for r in spark.read.parquet(out + "/closed_postings").collect()) == ["u9"]
-    new = spark.read.parquet(out + "/new_postings").where(F.col("run_date") == dt.date(2026, 6, 12))
+    assert sorted(r.url for r in wh.read_runs("closed_postings").collect()) == ["u9"]
+    new = wh.read_runs("new_postings").where(F.col("run_date") == dt.date(2026, 6, 12))
     assert sorted(r.url for r in new.collect()) == ["u4", "u6"]
 
 
@@ -30,15 +32,29 @@ def test_reload_quarantine_keeps_one_copy(spark, scratch):
     folder = write_tables(spark, scratch + "/in", lines, CASE_PRIOR)
     dups = reports.reload_duplicates(spark, folder).collect()
     assert [(r.export_row, r.copies) for r in dups] == [(3, 3)]
-    reports.quarantine_reloads(spark, folder, scratch + "/clean", scratch + "/extra")
-    assert spark.read.parquet(scratch + "/clean").count() == 6
-    assert spark.read.parquet(scratch + "/extra").count() == 2
+    reports.quarantine_reloads(spark, folder, scratch + "/wh")
+    wh = Warehouse(spark, scratch + "/wh")
+    assert wh.read_runs("clean_lines").count() == 6
+    assert wh.read_runs("reload_copies").count() == 2
 
 
 def test_payload_quarantine_splits_pages(spark, scratch):
     folder = write_pages(spark, scratch + "/in")
     collect.publish_quarantine(spark, folder, scratch + "/out")
-    bad = spark.read.parquet(scratch + "/out/quarantine")
-    good = spark.read.parquet(scratch + "/out/pages")
+    wh = Warehouse(spark, scratch + "/out")
+    bad = wh.read_runs("quarantine")
+    good = wh.read_runs("pages")
     assert sorted(r.page_id for r in bad.collect()) == [4, 8, 12]
     assert 4 not in {r.page_id for r in good.collect()}
+
+
+def test_warehouse_versions_supersede_without_deleting(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    day1, day2 = dt.date(2026, 6, 11), dt.date(2026, 6, 12)
+    first = spark.createDataFrame([(day1, "a"), (day2, "b")], "run_date date, x string")
+    wh.write_runs("t", first)
+    wh.write_runs("t", spark.createDataFrame([(day2, "c")], "run_date date, x string"))
+    wh.write_runs("t", spark.createDataFrame([], "run_date date, x string"), keys=[day1])
+    assert sorted(tuple(r) for r in wh.read_runs("t").collect()) == [(day2, "c")]
+    # every version is still on disk
+    assert spark.read.parquet(scratch + "/wh/t").count() == 3

@@ -6,6 +6,7 @@ import datetime as dt
 
 from jobtide.functions.rules import RuleBook
 from jobtide.plans import curate as cur
+from jobtide.sources.warehouse import Warehouse
 from jobtide.streaming import exports as st
 
 from .tables import CASE_LINES, CASE_PRIOR, EXPORT_SCHEMA, export_row, write_tables
@@ -47,7 +48,7 @@ def test_late_file_and_restart_give_batch_result(spark, scratch):
     run()
     land(spark, scratch, late, "c")
     run()  # restarted from the checkpoint: only the late file is new
-    flagged = spark.read.parquet(scratch + "/wh/flagged")
+    flagged = Warehouse(spark, scratch + "/wh").read_runs("flagged")
     expected = cur.flagged_snapshots(spark, tables)
     assert rows_of(flagged.select(*expected.columns)) == rows_of(expected)
     late_new = {r.url for r in flagged.where("is_new").collect() if r.run_date == dt.date(2026, 6, 11)}
