@@ -7,14 +7,23 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8, app_name: str = "jobtide") -> SparkSession:
-    """Session with AQE, Arrow transfer, a fixed time zone and no web UI."""
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "jobtide") -> SparkSession:
+    """Session with AQE (partition coalescing and skew-join splitting), Arrow
+    transfer, a fixed time zone and no web UI.
+
+    ``shuffle_partitions`` is left to the cluster's setting unless given; on a
+    cluster it should be high (thousands) and AQE coalesces small partitions.
+    Local runs pass the number of cores.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if shuffle_partitions is None and master.startswith("local"):
+            shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
