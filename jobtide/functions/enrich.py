@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import schema
 from .rules import RuleBook, agency_label
-from .text import contains_any, first_label, is_blank, matched_terms, utrim
+from .text import column_sql, contains_any, is_blank, matched_terms, sql_string, utrim
 
 # Ordered rules reading required years from free text. A value of None means
 # "the first captured number"; rule order beats position in the text.
@@ -55,32 +55,35 @@ def industry_text(company: Column, description: Column, title: Column) -> Column
     return F.lower(F.concat_ws(" ", description, title, company, F.lit("")))
 
 
-def industry_class(
-    company: Column, raw_label: Column, description: Column, title: Column, book: RuleBook, text: Column | None = None
-) -> Column:
+def industry_class(company: str, raw_label: str, text: str, book: RuleBook) -> Column:
     """Five-tier first match: exact company, agency word, raw label, text keyword, other.
 
-    ``text`` is ``industry_text`` when the caller has already computed it as a
-    column, so the lower-casing runs once per row rather than once per term.
+    Arguments name columns: the company, the board's raw industry label and
+    ``industry_text`` computed once per row. The rule is written as one SQL
+    expression, so even long dictionaries plan quickly.
     """
     overrides = book.first_labels("company_override")
-    tier1 = (
-        F.try_element_at(F.create_map(*[x for k, v in overrides.items() for x in (F.lit(k), F.lit(v))]), company)
-        if overrides
-        else F.lit(None).cast("string")
-    )
+    company_sql, label_sql, text_sql = column_sql(company), column_sql(raw_label), column_sql(text)
+    tiers = []
+    if overrides:
+        pairs = ", ".join(f"{sql_string(k)}, {sql_string(v)}" for k, v in overrides.items())
+        tiers.append(f"try_element_at(map({pairs}), {company_sql})")
     agency_terms = book.terms("agency")
-    tier2 = F.when(contains_any(company, agency_terms), F.lit(agency_label(book)))
-    tier3 = first_label(raw_label, book.labelled("label_map"), ignore_case=False)
-    if text is None:
-        text = industry_text(company, description, title)
-    tier4 = None
-    for cls, terms in book.groups("industry_keyword"):
-        cond = contains_any(text, terms, lowered=True)
-        tier4 = F.when(cond, F.lit(cls)) if tier4 is None else tier4.when(cond, F.lit(cls))
-    if tier4 is None:
-        tier4 = F.lit(None).cast("string")
-    return F.coalesce(tier1, tier2, tier3, tier4, F.lit(schema.OTHER_CLASS))
+    if agency_terms:
+        cond = " OR ".join(f"contains(lower({company_sql}), lower({sql_string(t)}))" for t in agency_terms)
+        tiers.append(f"CASE WHEN {cond} THEN {sql_string(agency_label(book))} END")
+    label_pairs = book.labelled("label_map")
+    if label_pairs:
+        tiers.append("CASE " + " ".join(f"WHEN contains({label_sql}, {sql_string(t)}) THEN {sql_string(lab)}" for t, lab in label_pairs) + " END")
+    classes = book.groups("industry_keyword")
+    if classes:
+        branches = []
+        for cls, terms in classes:
+            cond = " OR ".join(f"contains({text_sql}, lower({sql_string(t)}))" for t in terms)
+            branches.append(f"WHEN {cond} THEN {sql_string(cls)}")
+        tiers.append("CASE " + " ".join(branches) + " END")
+    tiers.append(sql_string(schema.OTHER_CLASS))
+    return F.expr("coalesce(" + ", ".join(tiers) + ")")
 
 
 # ---------------------------------------------------------------- skills
@@ -89,11 +92,12 @@ def skill_text(description: Column, title: Column) -> Column:
 
 
 def backfill_skills(
-    skills: Column, description: Column, title: Column, source: Column, book: RuleBook, lowered: Column | None = None
+    skills: Column, description: Column, title: Column, source: Column, book: RuleBook, lowered: str | None = None
 ) -> Column:
     """Listed skills, else dictionary skills in description and title, else a marker.
 
-    ``lowered`` is the lower-cased ``skill_text`` when already computed as a column.
+    ``lowered`` names a column holding the lower-cased ``skill_text`` when it
+    is already computed.
     """
     text = skill_text(description, title)
     hits = matched_terms(lowered, book.skills, lowered=True) if lowered is not None else matched_terms(text, book.skills)

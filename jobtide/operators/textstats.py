@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import TOKEN_PATTERN, WORD_PATTERN, adjacent_pairs, occurrences, strip_separators, tokens
+from ..functions.text import TOKEN_PATTERN, WORD_PATTERN, adjacent_pairs, occurrences_sql, strip_separators, tokens
 from .stats import ratio_half_up, top_k, top_k_per_group
 
 
@@ -76,13 +76,7 @@ def group_intensity(
     pair appears, zero-count industries included.
     """
     text = F.lower(F.concat_ws(" ", F.col("title"), F.col("description"), F.col("skills")))
-    per_group = []
-    for i, (_, terms) in enumerate(groups):
-        total = None
-        for t in terms:
-            c = occurrences(F.col("_t"), t.lower())
-            total = c if total is None else total + c
-        per_group.append(F.sum(total if total is not None else F.lit(0)).alias(f"_g{i}"))
+    per_group = [F.sum(occurrences_sql("_t", [t.lower() for t in terms])).alias(f"_g{i}") for i, (_, terms) in enumerate(groups)]
     scoped = df.where(F.col("industry").isin(*industries)).select("industry", text.alias("_t"))
     sums = scoped.groupBy("industry").agg(F.count(F.lit(1)).alias("postings"), *per_group)
     stacked = sums.select(

@@ -209,8 +209,8 @@ def bound_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = payloads.parsed_html(pages.where(F.col("kind") == F.lit("list")))
     sar = boards.saramin_card_rows(parsed)
     card = F.col("card")
-    sar_title = boards.saramin_title(card)
-    sar_ok = sar.where(card["has_link"] & (sar_title != F.lit("")) & boards.saramin_title_kept(sar_title, book))
+    sar = sar.withColumn("_title", boards.saramin_title(card))
+    sar_ok = sar.where(card["has_link"] & (F.col("_title") != F.lit("")) & boards.saramin_title_kept("_title", book))
     survivors = sar_ok.groupBy("page_id").agg(F.count(F.lit(1)).alias("_kept")).unionByName(
         boards.jobkorea_cards(parsed).groupBy("page_id").agg(F.count(F.lit(1)).alias("_kept"))
     )
@@ -318,8 +318,9 @@ def wanted_skill_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = RuleBook.load(spark, tables_dir)
     job = F.col("job")
     tags = F.transform(F.coalesce(job["skill_tags"], F.array()), lambda t: t["title"])
-    return _wanted_details(spark, tables_dir).select(
-        "page_id", "posting_id", (F.size(tags) > 0).alias("from_tags"), boards.wanted_skills(job, book).alias("skills")
+    details = _wanted_details(spark, tables_dir).withColumn("_req", F.coalesce(job["detail"]["requirements"], F.lit("")))
+    return details.select(
+        "page_id", "posting_id", (F.size(tags) > 0).alias("from_tags"), boards.wanted_skills(job, book, "_req").alias("skills")
     )
 
 

@@ -56,10 +56,8 @@ def enrich_postings(postings: DataFrame, book: RuleBook) -> DataFrame:
     texts = postings.withColumn("_itext", enrich.industry_text(c("company"), c("description"), c("title"))).withColumn(
         "_stext", F.lower(enrich.skill_text(c("description"), c("title")))
     )
-    out = texts.withColumn(
-        "industry", enrich.industry_class(c("company"), c("industry"), c("description"), c("title"), book, c("_itext"))
-    ).withColumn(
-        "skills", enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book, c("_stext"))
+    out = texts.withColumn("industry", enrich.industry_class("company", "industry", "_itext", book)).withColumn(
+        "skills", enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book, "_stext")
     ).drop("_itext", "_stext")
     out = out.where((c("skills") != F.lit("")) | (c("source") == F.lit(schema.BOARD_LABELS[schema.SARAMIN])))
     years = enrich.experience_years(c("experience"), c("description"), c("title"))

@@ -58,12 +58,7 @@ def classify_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = F.col
     texts = rows.withColumn("_itext", enrich.industry_text(c("company"), c("description"), c("title")))
     return _per_line(
-        texts.select(
-            "export_row",
-            enrich.industry_class(c("company"), c("industry"), c("description"), c("title"), book, c("_itext")).alias(
-                "industry_class"
-            ),
-        )
+        texts.select("export_row", enrich.industry_class("company", "industry", "_itext", book).alias("industry_class"))
     )
 
 
@@ -74,7 +69,7 @@ def backfill_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_line(
         texts.select(
             "export_row",
-            enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book, c("_stext")).alias("skills"),
+            enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book, "_stext").alias("skills"),
         )
     )
 
@@ -111,13 +106,12 @@ def normalize_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = RuleBook.load(spark, tables_dir)
-    lines = read_table(spark, tables_dir, "source_exports")
-    title = F.coalesce(F.col("title"), F.lit(""))
+    lines = read_table(spark, tables_dir, "source_exports").withColumn("_title", F.coalesce(F.col("title"), F.lit("")))
     flagged = lines.select(
         "export_row",
         "file_source",
-        contains_any(title, book.terms("title_exclude")).alias("excluded"),
-        contains_any(title, book.terms("title_require")).alias("required"),
+        contains_any("_title", book.terms("title_exclude")).alias("excluded"),
+        contains_any("_title", book.terms("title_require")).alias("required"),
     )
     kept = ~F.col("excluded") & ((F.col("file_source") != F.lit(schema.SARAMIN)) | F.col("required"))
     return _per_line(flagged.select("export_row", "excluded", "required", F.coalesce(kept, F.lit(False)).alias("kept")))
@@ -127,7 +121,7 @@ def match_skill_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = RuleBook.load(spark, tables_dir)
     lines = read_table(spark, tables_dir, "source_exports")
     text = F.concat_ws(" ", F.coalesce("description", F.lit("")), F.coalesce("title", F.lit("")))
-    matched = lines.select("export_row", matched_terms(text, book.skills).alias("matched"))
+    matched = lines.withColumn("_text", text).select("export_row", matched_terms("_text", book.skills).alias("matched"))
     return _per_line(matched).withColumn("n_matched", F.size("matched").cast("int"))
 
 

@@ -72,9 +72,18 @@ def test_backfill_skills(spark, skills, description, title, source, expected):
 )
 def test_industry_tiers(spark, company, label, title, expected):
     c = F.col
-    out = evaluate(spark, [(company, label, "", title)], "c string, l string, d string, t string",
-                   enrich.industry_class(c("c"), c("l"), c("d"), c("t"), book()))
-    assert out == [expected]
+    df = spark.createDataFrame([(company, label, "", title)], "c string, l string, d string, t string")
+    df = df.withColumn("x", enrich.industry_text(c("c"), c("d"), c("t")))
+    assert [r[0] for r in df.select(enrich.industry_class("c", "l", "x", book())).collect()] == [expected]
+
+
+def test_rule_terms_with_quotes_and_backslashes(spark):
+    from jobtide.functions.rules import RuleBook
+
+    odd = RuleBook({"skill": (("O'Reilly", None), ("C\\+", None), ("a%b", None))})
+    df = spark.createDataFrame([("read o'reilly and c\\+ with A%B",)], "t string")
+    out = df.select(F.array_join(matched_terms("t", odd.skills), "|")).first()[0]
+    assert out == "O'Reilly|C\\+|a%b"
 
 
 @pytest.mark.parametrize(
