@@ -45,9 +45,14 @@ def previous_urls(snapshots: DataFrame, prior: DataFrame | None) -> DataFrame:
     return carried.unionByName(seeded)
 
 
-def flag_new(snapshots: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """Snapshots with ``is_new``: URL absent from the run's previous snapshot."""
-    seen = previous_urls(snapshots, prior).withColumn("_seen", F.lit(True))
+def flag_new(snapshots: DataFrame, prior: DataFrame | None, previous: DataFrame | None = None) -> DataFrame:
+    """Snapshots with ``is_new``: URL absent from the run's previous snapshot.
+
+    ``previous`` is ``previous_urls(snapshots, prior)`` when already built.
+    """
+    if previous is None:
+        previous = previous_urls(snapshots, prior)
+    seen = previous.withColumn("_seen", F.lit(True))
     return (
         snapshots.join(seen, ["run_date", "url"], "left")
         .withColumn("is_new", F.col("_seen").isNull())
@@ -56,9 +61,11 @@ def flag_new(snapshots: DataFrame, prior: DataFrame | None) -> DataFrame:
     )
 
 
-def closed_urls(snapshots: DataFrame, prior: DataFrame | None) -> DataFrame:
+def closed_urls(snapshots: DataFrame, prior: DataFrame | None, previous: DataFrame | None = None) -> DataFrame:
     """(run_date, url) of previous-snapshot URLs absent from the run's snapshot."""
-    return previous_urls(snapshots, prior).join(snapshots.select("run_date", "url"), ["run_date", "url"], "left_anti")
+    if previous is None:
+        previous = previous_urls(snapshots, prior)
+    return previous.join(snapshots.select("run_date", "url"), ["run_date", "url"], "left_anti")
 
 
 def active_only(snapshots: DataFrame) -> DataFrame:

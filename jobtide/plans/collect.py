@@ -25,6 +25,8 @@ from . import curate as cur
 PAGE_CAPS = {schema.SARAMIN: 5, schema.JOBKOREA: 3, schema.REMEMBER: 3}
 # Raw items after which the wanted collector stops reading a search word.
 WANTED_ITEM_CAP = 500
+# Most pages of one search word any collector can read.
+MAX_PAGES_PER_WORD = max(WANTED_ITEM_CAP, *PAGE_CAPS.values())
 # Interface labels that carry the company-name class on jobkorea result pages.
 BOILERPLATE_LABELS = ("연관검색어", "전문채용관", "파워링크", "최근 검색어", "Skip to main content")
 
@@ -219,10 +221,14 @@ def bound_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     nonempty = F.col("valid") & F.when(src.isin(schema.SARAMIN, schema.JOBKOREA), F.coalesce("_kept", F.lit(0)) > 0).otherwise(
         F.col("items") > 0
     )
-    # One search word's pages, in page order.
+    # One search word's pages, in page order. No collector reads more than
+    # MAX_PAGES_PER_WORD pages of one word (every read page holds an item,
+    # and the largest cap is WANTED_ITEM_CAP items), so later pages are cut
+    # by a per-group limit that Spark applies before the shuffle as well,
+    # which keeps a word with very many landed pages from filling one task.
     w = Window.partitionBy("run_date", "source", "keyword").orderBy("page", "page_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_n", F.row_number().over(w))
+    df = df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= MAX_PAGES_PER_WORD)
     df = df.withColumn("_empty_before", F.coalesce(F.max((~nonempty).cast("int")).over(before), F.lit(0)))
     df = df.withColumn("_end_before", F.coalesce(F.max((~F.coalesce("has_next", F.lit(False))).cast("int")).over(before), F.lit(0)))
     df = df.withColumn("_items_before", F.coalesce(F.sum("items").over(before), F.lit(0)))
@@ -231,10 +237,11 @@ def bound_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).when(src == F.lit(schema.REMEMBER), PAGE_CAPS[schema.REMEMBER])
     wanted_read = (F.col("_end_before") == 0) & (F.col("_items_before") < WANTED_ITEM_CAP)
     read = nonempty & (F.col("_empty_before") == 0) & F.when(src == F.lit(schema.WANTED), wanted_read).otherwise(F.col("_n") <= cap)
-    return df.groupBy("run_date", "source", "keyword").agg(
+    read_pages = df.groupBy("run_date", "source", "keyword").agg(
         F.count_if(read).cast("int").alias("pages_read"),
         F.coalesce(F.sum(F.when(read, F.col("items"))), F.lit(0)).cast("long").alias("items_read"),
     )
+    return read_pages
 
 
 # ------------------------------------------------------------------ page-level extractions

@@ -153,8 +153,8 @@ def active_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = RuleBook.load(spark, tables_dir)
     snaps = cur.curated_snapshots(spark, tables_dir, book=book, reused=True)
-    prior = cur.prior_snapshot(spark, tables_dir)
-    return cur.daily_history(snapshots.flag_new(snaps, prior), snapshots.closed_urls(snaps, prior))
+    previous = snapshots.previous_urls(snaps, cur.prior_snapshot(spark, tables_dir))
+    return cur.daily_history(snapshots.flag_new(snaps, None, previous), snapshots.closed_urls(snaps, None, previous))
 
 
 def upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,10 +266,11 @@ def publish_all_runs(spark: SparkSession, tables_dir: str, warehouse_dir: str) -
     book = RuleBook.load(spark, tables_dir)
     snaps = cur.curated_snapshots(spark, tables_dir, book=book, reused=True)
     prior = cur.prior_snapshot(spark, tables_dir)
-    flagged = snapshots.flag_new(snaps, prior)
+    previous = snapshots.previous_urls(snaps, prior)
+    flagged = snapshots.flag_new(snaps, None, previous)
     dates = [r.run_date for r in snaps.select("run_date").distinct().collect()]
     wh.write_runs("snapshots", flagged, keys=dates)
     wh.write_runs("new_postings", flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline"), keys=dates)
-    wh.write_runs("closed_postings", snapshots.closed_urls(snaps, prior), keys=dates)
+    wh.write_runs("closed_postings", snapshots.closed_urls(snaps, None, previous), keys=dates)
     wh.write_runs("active_postings", snapshots.active_only(snaps), keys=dates)
     snaps.unpersist()
