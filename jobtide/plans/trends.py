@@ -121,3 +121,23 @@ def approx_skill_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01)
     snaps = cur.curated_snapshots(spark, tables_dir).where(F.col("url") != F.lit(""))
     pieces = stats.skill_pieces(snaps, ["url"])
     return pieces.groupBy("skill").agg(F.approx_count_distinct("url", rsd).cast("long").alias("postings"))
+
+
+def salary_disclosure_by_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and board: curated postings and the share that state a salary."""
+    snaps = cur.curated_snapshots(spark, tables_dir)
+    disclosed = ~F.col("salary").isin("", schema.UNDISCLOSED)
+    out = snaps.groupBy("run_date", "source").agg(
+        F.count(F.lit(1)).cast("long").alias("postings"), F.count_if(disclosed).cast("long").alias("disclosed")
+    )
+    return out.withColumn("share", (F.col("disclosed") / F.col("postings")).cast("double"))
+
+
+def employment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date: curated postings of each employment type and their share of the run."""
+    snaps = cur.curated_snapshots(spark, tables_dir, reused=True)
+    counts = snaps.groupBy("run_date", "employment_type").agg(F.count(F.lit(1)).cast("long").alias("postings"))
+    sizes = snaps.groupBy("run_date").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.join(sizes, "run_date").select(
+        "run_date", "employment_type", "postings", (F.col("postings") / F.col("_n")).cast("double").alias("share")
+    )
