@@ -55,3 +55,33 @@ def test_late_file_and_restart_give_batch_result(spark, scratch):
     assert "u7" in late_new
     closed_day2 = {r.url for r in cur.flagged_snapshots(spark, tables).collect() if r.run_date == dt.date(2026, 6, 12)}
     assert "u7" not in closed_day2
+
+
+def test_clean_landing_and_run_counts_survive_a_restart(spark, scratch):
+    day1, day2, late = day_lines()
+    reloaded = [day2[1]]  # the same line landed again in a later file
+    tables = write_tables(spark, scratch + "/tables", day1 + day2 + late, CASE_PRIOR)
+    schema = spark.read.parquet(tables + "/source_exports.parquet").schema
+
+    def run():
+        lines = st.export_stream(spark, scratch + "/landing/*", schema, files_per_trigger=1)
+        st.start_dedup_exports(lines, scratch + "/clean", scratch + "/ckpt-clean").awaitTermination()
+        lines = st.export_stream(spark, scratch + "/landing/*", schema, files_per_trigger=1)
+        st.start_run_counts(lines, scratch + "/wh", scratch + "/ckpt-counts").awaitTermination()
+
+    land(spark, scratch, day1, "a")
+    land(spark, scratch, day2, "b")
+    run()
+    land(spark, scratch, reloaded + late, "c")
+    run()
+    clean = spark.read.parquet(scratch + "/clean")
+    assert clean.count() == clean.select("export_row").distinct().count() == 9
+    counts = {(r.run_date.isoformat(), r.file_source): r.rows for r in Warehouse(spark, scratch + "/wh").read_table("run_counts").collect()}
+    assert counts == {
+        ("2026-06-11", "wanted"): 2,
+        ("2026-06-11", "remember"): 1,
+        ("2026-06-12", "wanted"): 2,
+        ("2026-06-12", "saramin"): 2,
+        ("2026-06-12", "jobkorea"): 1,
+        ("2026-06-12", "remember"): 1,
+    }
