@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from .. import schema
 from ..functions import enrich
 from ..functions.rules import RuleBook
-from ..functions.text import matched_terms
 from ..operators import dedup
 from ..sources import boards, payloads
 from . import curate as cur
