@@ -127,3 +127,11 @@ def test_publish_daily_run_is_idempotent(spark, scratch):
     assert wh.read_table("run_log_seed").count() == 1
     hist = wh.read_table("job_history")
     assert hist.count() == 2 and hist.where("date = '2026-06-12'").first().closed_jobs == 1
+
+
+def test_notification_outbox_counts_new_postings(spark, scratch):
+    folder = write_tables(spark, scratch, CASE_LINES, CASE_PRIOR)
+    rows = daily.notification_outbox(spark, folder).collect()
+    assert len(rows) == 1
+    assert rows[0].new_postings == 2
+    assert rows[0].message == "[2026-06-12] 새 채용 공고 2건 (원티드 0, 사람인 1, 잡코리아 0, 리멤버 1)"
