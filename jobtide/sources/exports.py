@@ -125,3 +125,18 @@ def conform(lines: DataFrame, distinct: bool = True) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Loaded export lines with each ``export_row`` once (copies are identical)."""
     return lines.dropDuplicates(["export_row"])
+
+
+def read_run_exports(spark: SparkSession, folder: str, run_date: str) -> DataFrame:
+    """One run's four board exports, ``<folder>/<board>.csv``, as loaded export lines.
+
+    A missing or header-only file contributes no rows; no files give no rows.
+    ``export_row`` is a stable id of (run date, board, line), so reloading the
+    same files yields the same ids.
+    """
+    frames = [read_export_csv(spark, f"{folder.rstrip('/')}/{board}.csv", board, run_date) for board in schema.BOARD_FILES]
+    lines = frames[0]
+    for f in frames[1:]:
+        lines = lines.unionByName(f)
+    row_id = F.xxhash64(F.col("run_date").cast("string"), F.col("file_source"), F.col("line_no"))
+    return lines.withColumn("export_row", row_id)

@@ -35,3 +35,24 @@ def test_missing_and_header_only_exports_give_no_rows(spark, scratch):
     with open(path, "w", encoding="utf-8") as f:
         f.write("source,company,title,industry,location,experience,employment_type,skills,salary,deadline,url,description,crawled_at\n")
     assert read_export_csv(spark, path, "saramin", "2026-06-12").count() == 0
+
+
+def test_run_exports_feed_the_curation(spark, scratch):
+    from jobtide.functions.rules import RuleBook
+    from jobtide.plans.curate import curate
+    from jobtide.sources.exports import read_run_exports
+
+    from .rules import book
+
+    header = "source,company,title,industry,location,experience,employment_type,salary,skills,deadline,url,description,crawled_at\n"
+    with open(os.path.join(scratch, "wanted.csv"), "w", encoding="utf-8") as f:
+        f.write(header + "원티드,가나,SQL 분석가,,서울,,,,,상시채용,u1,,2026-06-12 09:40\n")
+    with open(os.path.join(scratch, "saramin.csv"), "w", encoding="utf-8") as f:
+        f.write("﻿" + header + "사람인,가나,SQL 분석가,,서울,,,,,상시채용,u2,,2026-06-12 09:41\n사람인,다라,분석가,,부산,,,,,상시채용,u3,,2026-06-12 09:42\n")
+    lines = read_run_exports(spark, scratch, "2026-06-12")
+    assert lines.count() == 3 and lines.select("export_row").distinct().count() == 3
+    snap = curate(conform(lines, distinct=False), book())
+    rows = {r.url: r for r in snap.collect()}
+    assert sorted(rows) == ["u1", "u3"]
+    assert rows["u1"].skills == "SQL" and rows["u3"].skills == "미확인"
+    assert isinstance(book(), RuleBook)
