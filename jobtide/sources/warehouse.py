@@ -12,11 +12,13 @@ expires them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 ALL = "*"  # manifest key of whole-table versions
@@ -27,6 +29,13 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _layout(df: DataFrame, partition_columns) -> StructType:
+    """Schema as read back: data columns, then the partition columns in folder order."""
+    fields = {f.name: f for f in df.schema.fields}
+    data = [f for f in df.schema.fields if f.name not in partition_columns]
+    return StructType(data + [fields[c] for c in partition_columns])
+
+
 class Warehouse:
     """Versioned Parquet tables under one root."""
 
@@ -46,9 +55,16 @@ class Warehouse:
         except AnalysisException:
             return None
 
-    def _commit(self, name: str, version: str, keys: list[str]) -> None:
-        rows = [(k, version) for k in keys]
-        self.spark.createDataFrame(rows, "key string, v string").write.mode("append").parquet(self.manifest_path(name))
+    def _commit(self, name: str, version: str, keys: list[str], layout: StructType) -> None:
+        """Record the version's keys and its stored schema (so even an empty version reads back)."""
+        rows = [(k, version, layout.json()) for k in keys]
+        self.spark.createDataFrame(rows, "key string, v string, layout string").write.mode("append").parquet(
+            self.manifest_path(name)
+        )
+
+    def _stored(self, manifest: DataFrame) -> StructType:
+        latest = manifest.orderBy(F.col("v").desc()).select("layout").first().layout
+        return StructType.fromJson(json.loads(latest))
 
     def exists(self, name: str) -> bool:
         return self._manifest(name) is not None
@@ -67,9 +83,10 @@ class Warehouse:
         version = new_version()
         if keys is None:
             keys = [r[0] for r in df.select(column).distinct().collect()]
-        layout = ("v", column) if partition else ("v",)
-        df.withColumn("v", F.lit(version)).write.mode("append").partitionBy(*layout).parquet(self.path(name))
-        self._commit(name, version, [str(k) for k in keys])
+        parts = ("v", column) if partition else ("v",)
+        versioned = df.withColumn("v", F.lit(version))
+        versioned.write.mode("append").partitionBy(*parts).parquet(self.path(name))
+        self._commit(name, version, [str(k) for k in keys], _layout(versioned, parts))
         return version
 
     def write_table(self, name: str, df: DataFrame, fmt: str = "parquet") -> str:
@@ -80,14 +97,15 @@ class Warehouse:
             writer.option("header", "true").option("encoding", "UTF-8").csv(f"{self.path(name)}/v={version}")
         else:
             writer.parquet(f"{self.path(name)}/v={version}")
-        self._commit(name, version, [ALL])
+        self._commit(name, version, [ALL], df.schema)
         return version
 
     def append_log(self, name: str, df: DataFrame, column: str = "run_date") -> str:
         """Add a version whose rows join every earlier version (an append-only log)."""
         version = new_version()
-        df.withColumn("v", F.lit(version)).write.mode("append").partitionBy("v", column).parquet(self.path(name))
-        self._commit(name, version, ["log"])
+        versioned = df.withColumn("v", F.lit(version))
+        versioned.write.mode("append").partitionBy("v", column).parquet(self.path(name))
+        self._commit(name, version, ["log"], _layout(versioned, ("v", column)))
         return version
 
     # ------------------------------------------------------------------ reads
@@ -96,7 +114,7 @@ class Warehouse:
         manifest = self._manifest(name)
         if manifest is None:
             return None
-        data = self.spark.read.parquet(self.path(name))
+        data = self.spark.read.schema(self._stored(manifest)).parquet(self.path(name))
         return data.join(manifest.select("v").distinct(), "v", "left_semi").drop("v")
 
     def read_runs(self, name: str, column: str = "run_date") -> DataFrame | None:
@@ -104,7 +122,7 @@ class Warehouse:
         manifest = self._manifest(name)
         if manifest is None:
             return None
-        data = self.spark.read.parquet(self.path(name))
+        data = self.spark.read.schema(self._stored(manifest)).parquet(self.path(name))
         latest = manifest.groupBy("key").agg(F.max("v").alias("v"))
         keyed = data.withColumn("_key", F.col(column).cast("string"))
         rows = keyed.join(latest.withColumnRenamed("key", "_key"), ["_key", "v"]).drop("_key", "v")
@@ -115,11 +133,14 @@ class Warehouse:
         manifest = self._manifest(name)
         if manifest is None:
             return None
-        latest = manifest.where(F.col("key") == F.lit(ALL)).agg(F.max("v").alias("v")).first().v
+        whole = manifest.where(F.col("key") == F.lit(ALL))
+        latest = whole.agg(F.max("v").alias("v")).first().v
         path = f"{self.path(name)}/v={latest}"
+        stored = self._stored(whole)
         if fmt == "csv":
-            return self.spark.read.option("header", "true").option("encoding", "UTF-8").csv(path)
-        return self.spark.read.parquet(path)
+            text = StructType([StructField(f.name, StringType()) for f in stored.fields])
+            return self.spark.read.schema(text).option("header", "true").option("encoding", "UTF-8").csv(path)
+        return self.spark.read.schema(stored).parquet(path)
 
     def latest_path(self, name: str) -> str | None:
         manifest = self._manifest(name)

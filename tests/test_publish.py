@@ -58,3 +58,13 @@ def test_warehouse_versions_supersede_without_deleting(spark, scratch):
     assert sorted(tuple(r) for r in wh.read_runs("t").collect()) == [(day2, "c")]
     # every version is still on disk
     assert spark.read.parquet(scratch + "/wh/t").count() == 3
+
+
+def test_warehouse_reads_back_empty_versions(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    empty = spark.createDataFrame([], "run_date date, url string")
+    wh.write_runs("closed", empty, keys=[dt.date(2026, 6, 12)])
+    assert wh.read_runs("closed").count() == 0
+    assert wh.read_runs("closed").columns == ["run_date", "url"]
+    wh.write_table("serving", spark.createDataFrame([], "url string"))
+    assert wh.read_table("serving").count() == 0
