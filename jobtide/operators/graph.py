@@ -4,9 +4,9 @@ Items (URLs) link through shared keys. Each round moves the smallest item
 label to every key and back to every item with two hash aggregations (partial
 aggregation absorbs hot keys), then shortcuts every label to its own label
 (pointer jumping), which collapses long chains in a logarithmic number of
-rounds. Labels are checkpointed every round, so lineage stays short and a lost
-executor recomputes one round, not the whole history. Rounds stop when no
-label changes.
+rounds. Labels are written every round, so lineage stays short and a lost
+executor recomputes one round, not the whole history. Rounds go on until no
+label changes; labels only ever fall, so they end.
 """
 
 from __future__ import annotations
@@ -14,17 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import stored
 
-MAX_ROUNDS = 200
 
-
-def bipartite_components(edges: DataFrame, item: str, key: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bipartite_components(edges: DataFrame, item: str, key: str) -> DataFrame:
     """(item, component, size): component = smallest item linked to it, size = items in it."""
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().checkpoint()
-    labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for _ in range(max_rounds):
+    edges = stored(edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct(), "component-edges")
+    labels = edges.groupBy("key").agg(F.min("item").alias("label")).join(edges, "key").groupBy("item").agg(F.min("label").alias("label"))
+    labels = stored(labels, "component-labels")
+    changed = True
+    while changed:
         key_label = edges.join(labels, "item").groupBy("key").agg(F.min("label").alias("label"))
         hooked = (
             edges.join(key_label, "key")
@@ -34,15 +33,18 @@ def bipartite_components(edges: DataFrame, item: str, key: str, max_rounds: int
             .select("item", F.least("label", "new").alias("label"), F.col("label").alias("old"))
         )
         # Pointer jumping: adopt the label of one's label when it is smaller.
-        parent = hooked.select(F.col("item").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "item", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        parent = labels.select(F.col("item").alias("label"), F.col("label").alias("grand"))
+        jumped = stored(
+            hooked.join(parent, "label", "left").select("item", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"),
+            "component-labels",
+        )
+        changed = not jumped.where(F.col("label") != F.col("old")).isEmpty()
         labels = jumped.select("item", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size"))
     return labels.join(sizes, "label").select(F.col("item").alias(item), F.col("label").alias("component"), "size")
+
+
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(item, component) of every item on either side of a link; component = smallest item reachable."""
+    ends = links.select(F.explode(F.array(left, right)).alias("item"), F.col(left).alias("key"))
+    return bipartite_components(ends, "item", "key").select("item", "component")
