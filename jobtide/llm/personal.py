@@ -166,22 +166,27 @@ def _classifier(candidates: DataFrame) -> Callable[[Column], Column]:
     return lambda c: reduce(lambda sum_, x: sum_ + x, [c[f] * w for f, w in zip(FEATURES, weights)], F.lit(float(model.intercept))) > 0
 
 
-def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, email, ip, card, phone, more) of every row.
+def _with_candidates(documents: DataFrame, text_col: str) -> DataFrame:
+    """Adds a column for each fixed pattern's spans, and ``more``: judged candidates that overlap none of them."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    spans = {kind: fixed_spans(text, kind) for kind in PATTERNS}
+    free = lambda c: ~reduce(lambda a, b: a | b, [_overlaps(F.col(kind), c["start"], c["end"]) for kind in PATTERNS])
+    found = documents.withColumns(spans | {"more": F.concat(*[_judged(text, kind) for kind in CANDIDATES])})
+    return found.withColumn("more", F.filter("more", free))
+
+
+def find_personal_data(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """``documents`` with the columns email, ip, card, phone and more.
 
     The first four hold the fixed patterns' spans as (start, end, value), in code
     points with the end left out; ``more`` holds the learned ones as (kind, start,
-    end), none of which overlaps a fixed one. A null text has no spans.
+    end), none of which overlaps a fixed one. Columns of these names are replaced.
+    A null text has no spans.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    slim = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = slim.select("id", *[fixed_spans(text, kind).alias(kind) for kind in PATTERNS], F.concat(*[_judged(text, kind) for kind in CANDIDATES]).alias("more"))
-    found = stored(found, "personal-spans")
-    free = lambda c: ~reduce(lambda a, b: a | b, [_overlaps(F.col(kind), c["start"], c["end"]) for kind in PATTERNS])
-    found = found.withColumn("more", F.filter("more", free))
-    accept = _classifier(found.select(F.explode("more").alias("c")).select("c.*"))
-    kept = F.transform(F.filter("more", accept), lambda c: F.struct(c["kind"], c["start"], c["end"]))
-    return found.withColumn("more", kept).withColumnRenamed("id", id_col)
+    candidates = _with_candidates(documents.select(F.col(text_col).alias("text")), "text").select(F.explode("more").alias("c"))
+    accept = _classifier(stored(candidates.select("c.*"), "personal-candidates"))
+    kept = F.transform(F.filter("more", accept), lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
+    return _with_candidates(documents, text_col).withColumn("more", kept)
 
 
 KIND_ORDER = (*PATTERNS, "id")

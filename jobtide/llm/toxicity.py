@@ -64,17 +64,17 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """(id, score) of every row, 0 to 1; a null text scores like an empty one."""
+    def score(self, text: Column) -> Column:
+        """Score of a text column, 0 to 1; a null text scores like an empty one."""
+        chosen, weights, intercept = self.chosen, self.weights, self.intercept
 
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            column = _columns(self.chosen)
-            for batch in batches:
-                sums = np.array([self.weights[_present(t, column)].sum() for t in batch["text"]], np.float64)
-                yield pd.DataFrame({"id": batch["id"], "score": _sigmoid(sums + self.intercept)})
+        @F.pandas_udf("double")
+        def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            column = _columns(chosen)
+            for texts in batches:
+                yield pd.Series(_sigmoid(np.array([weights[_present(t, column)].sum() for t in texts], np.float64) + intercept))
 
-        slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-        return slim.mapInPandas(score, f"id {slim.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+        return score(text.cast("binary"))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -167,5 +167,6 @@ def model_for_documents(documents: DataFrame, labels: DataFrame) -> ToxicityMode
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents is held out from learning."""
     documents = read_table(spark, tables_dir, "documents")
-    scores = model_for_documents(documents, read_table(spark, tables_dir, "labels")).score(documents)
-    return scores.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    model = model_for_documents(documents, read_table(spark, tables_dir, "labels"))
+    scores = documents.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

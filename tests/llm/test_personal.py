@@ -51,7 +51,7 @@ def test_learned_spans_and_masking(spark):
     texts = [f"please call Anna at {number()} today" for _ in range(60)] + [f"invoice total {number()} EUR paid" for _ in range(60)]
     texts += ["write to jo (at) mail.example.com or a@b.example, +1 456 555 2186"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = find_personal_data(docs).join(docs, "doc_id")
+    found = find_personal_data(docs)
     got = {r.doc_id: (r.n, r.out) for r in found.select("doc_id", F.size("more").alias("n"), masked(F.col("text"), all_spans(F.col("more"))).alias("out")).collect()}
     assert all(got[i] == (1, "please call Anna at <PHONE> today") for i in range(60))
     assert all(got[i] == (0, texts[i]) for i in range(60, 120))

@@ -20,7 +20,7 @@ def test_held_out_accuracy(spark):
     known = spark.createDataFrame([r if r[0] % 50 else (r[0], r[1], None, "x") for r in rows[:600]], schema)
     model = fit_toxicity(known)
     tested = spark.createDataFrame(rows[600:] + [(1000, None, 0, "x"), (1001, "", 0, "x"), (1002, "mild " * 200_000, 0, "x")], schema)
-    got = {r.doc_id: r.score for r in model.score(tested).collect()}
+    got = {r.doc_id: r.s for r in tested.select("doc_id", model.score(tested.text).alias("s")).collect()}
     truth = {r[0]: r[2] for r in rows[600:]} | {1000: 0, 1001: 0, 1002: 0}
     assert got.keys() == truth.keys() and all(0 <= s <= 1 for s in got.values())
     assert got[1000] == got[1001]
@@ -30,6 +30,6 @@ def test_held_out_accuracy(spark):
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string, toxic int"
     none = spark.createDataFrame([], schema)
-    assert fit_toxicity(none).score(none).collect() == []
+    assert none.select(fit_toxicity(none).score(none.text)).collect() == []
     clean = spark.createDataFrame([(1, "fine", 0)], schema)
-    assert fit_toxicity(clean).score(clean).collect()[0].score < 0.01
+    assert clean.select(fit_toxicity(clean).score(clean.text)).first()[0] < 0.01
