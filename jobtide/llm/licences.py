@@ -54,6 +54,25 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(follow)
 
 
+def anchor_words(templates: list[tuple[str, str]], threshold: float) -> list[str]:
+    """Words of which every text that reaches the threshold holds at least one.
+
+    Such a text shares at least ``threshold / (2 - threshold)`` of a template's
+    bigrams, so it can't miss all of a larger rest. Long words, which prose seldom
+    holds, are taken first.
+    """
+    chosen: set[str] = set()
+    for _, notice in sorted(templates, key=lambda t: len(t[1])):
+        words = normal_words(notice)
+        pairs = set(zip(words, words[1:]))
+        missable = int(len(pairs) * (1 - threshold / (2 - threshold)) + 1e-9)
+        for word in sorted(set(words), key=lambda w: (-len(w), w)):
+            if sum(not chosen.isdisjoint(p) for p in pairs) > missable:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
 def _compared(bigrams: Column, templates: list[tuple[str, str]], threshold: float) -> Column:
     """(dice, licence) of the closest template, null below the threshold."""
 
@@ -78,9 +97,11 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     templates = templates or TEMPLATES
     text = F.coalesce(F.col(text_col), F.lit(""))
+    words = anchor_words(templates, threshold)
+    possible = lambda lowered: reduce(lambda a, b: a | b, [F.contains(lowered, F.lit(w)) for w in words])
     whole = F.when(text.contains("\n"), F.struct(F.lit(0).alias("line"), text.alias("text")))
     lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct((i + 1).alias("line"), x.alias("text")))
-    units = F.filter(F.concat(F.array(whole), lines), lambda u: u.isNotNull() & (F.length(u["text"]) > 0))
+    units = F.filter(F.concat(F.array(whole), lines), lambda u: u.isNotNull() & possible(F.lower(u["text"])))
 
     def judge(unit: Column) -> Column:
         found = F.transform(F.array(_words(unit["text"])), _bigrams)
@@ -88,6 +109,7 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         return F.struct(unit["line"].alias("line"), best["licence"].alias("licence"), best["dice"].alias("dice"))
 
     notices = F.filter(F.transform(units, judge), lambda n: n["licence"].isNotNull())
+    notices = F.when(F.exists(F.array(F.lower(text)), possible), notices).otherwise(F.array().cast("array<struct<line:int,licence:string,dice:double>>"))
     found = documents.select(F.col(id_col), notices.alias("notices"))
     return found.withColumn("licences", F.array_sort(F.array_distinct(F.col("notices.licence"))))
 

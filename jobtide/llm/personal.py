@@ -35,8 +35,8 @@ PATTERNS = {
     "card": "[0-9](?:[ -]?[0-9])++",
     "phone": "\\+[0-9][ ().0-9-]+[0-9]",
 }
-# A character without which a text can't hold a match.
-NEEDED = {"email": "@", "ip": ".", "phone": "+"}
+# Cheaper patterns without which a text can't hold a span.
+NEEDED = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9](?:[ -]?[0-9]){12}", "phone": "\\+[0-9]"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 # Looser forms, judged by the labelers.
@@ -45,6 +45,7 @@ CANDIDATES = {
     "email": "(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64} ?[(\\[]at[)\\]] ?[a-z0-9-]{1,63}(?: ?(?:[(\\[]dot[)\\]]|\\.) ?[a-z0-9-]{1,63}){1,4}",
     "id": "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
+CANDIDATE_NEEDED = {"phone": "[0-9]{2}[) ./-]{1,3}[0-9]{2}", "email": "(?i)[(\\[]at[)\\]]", "id": "[0-9]-[0-9]{2}-[0-9]"}
 # Words before a span that speak for or against personal data.
 CUES = "(?i)\\b(?:phone|tel|telephone|telefon|call|mobile|cell|fax|contact|mail|email|reach|ssn|passport|appelez|llame|anrufen)\\b"
 OTHER_CUES = "(?i)\\b(?:order|invoice|version|isbn|issn|total|price|sum|date|page|section|table|score|model|serial|part)\\b"
@@ -57,7 +58,7 @@ LABELERS = ("form", "gazetteer", "context")
 FEATURES = ("digits", "separators", "cue", "other_cue", "name", "unit", "dated", "is_email", "is_id")
 
 
-def _matches(text: Column, pattern: str, needed: str | None = None) -> Column:
+def _matches(text: Column, pattern: str, needed: str) -> Column:
     """Leftmost non-overlapping matches with their places in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("value"))
@@ -69,8 +70,7 @@ def _matches(text: Column, pattern: str, needed: str | None = None) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("spans"))
 
     placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    there = F.contains(text, F.lit(needed)) if needed else text.rlike("[0-9]")
-    return F.when(there, placed).otherwise(none)
+    return F.when(text.rlike(needed), placed).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -94,7 +94,7 @@ VALID: dict[str, Callable[[Column], Column]] = {
 
 def fixed_spans(text: Column, kind: str) -> Column:
     """Spans of one fixed pattern; matches that fail its check are dropped."""
-    return F.filter(_matches(text, PATTERNS[kind], NEEDED.get(kind)), lambda s: VALID[kind](s["value"]))
+    return F.filter(_matches(text, PATTERNS[kind], NEEDED[kind]), lambda s: VALID[kind](s["value"]))
 
 
 def _overlaps(spans: Column, start: Column, end: Column) -> Column:
@@ -124,8 +124,7 @@ def _judged(text: Column, kind: str) -> Column:
             *[flag.cast("double").alias(name) for name, flag in flags.items()],
         )
 
-    needed = {"email": "at", "id": "-"}.get(kind)
-    return F.transform(_matches(text, CANDIDATES[kind], needed), judge)
+    return F.transform(_matches(text, CANDIDATES[kind], CANDIDATE_NEEDED[kind]), judge)
 
 
 def labeler_posteriors(counts: dict[tuple[int, ...], int], steps: int = 50) -> dict[tuple[int, ...], float]:

@@ -22,7 +22,8 @@ from sentencepiece import SentencePieceProcessor
 from ..sources.tables import read_table
 
 SPACE = "▁"
-WORD_STARTS = re.compile(f"(?<!{SPACE})(?={SPACE})")
+# A space and what follows up to the next word.
+WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
 BASE = 0x100000001B3
 MASK = (1 << 64) - 1
 # Added to the lowest score for each byte of a character without a piece.
@@ -57,17 +58,23 @@ class PieceCoder:
         keys = np.array([_hash(self.text_of[i]) for i in normal], np.uint64) ^ self._salt(np.array([len(self.text_of[i]) for i in normal]))
         order = keys.argsort()
         self.keys, self.ids = keys[order], np.array(normal)[order]
-        self.scores = np.array([model.get_score(i) for i in normal])[order]
+        scores = np.array([model.get_score(i) for i in normal])
+        if (scores == np.round(scores)).all():
+            # Merge vocabularies only number their pieces; by Zipf's law the number tells how likely a piece is.
+            scores = -np.log1p(-scores) - np.log(np.log(len(scores)))
+        self.scores = scores[order]
         self.lengths = sorted({len(self.text_of[i]) for i in normal})
         self.fallback = self.scores.min() - BYTE_PENALTY
-        self.known: dict[str, np.ndarray] = {}
+        self.bytes_of = [bytes([self.byte_of[i]]) if i in self.byte_of else t.replace(SPACE, " ").encode() for i, t in enumerate(self.text_of)]
+        self.score_of = dict(zip(self.ids.tolist(), self.scores.tolist()))
+        self.known: dict[str, bytes] = {}
 
     @staticmethod
     def _salt(length: np.ndarray | int) -> np.ndarray:
         return np.asarray(length, np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
-    def _search(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words that all have the same length."""
+    def _search(self, words: list[str]) -> list[bytes]:
+        """Ids, as 32-bit numbers, of words that all have the same length."""
         length, count = len(words[0]), len(words)
         letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(count, length)
         sums = np.zeros((length + 1, count), np.uint64)
@@ -99,18 +106,20 @@ class PieceCoder:
                 else:
                     ids += [self.id_of_byte.get(b, self.unknown) for b in reversed(word[end - 1].encode("utf-8", "replace"))]
                 end -= back[end, n]
-            out.append(np.array(ids[::-1], np.int32))
+            out.append(np.array(ids[::-1], np.int32).tobytes())
         return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
         split = []
         for text in texts:
-            words = WORD_STARTS.split((SPACE + text).replace(" ", SPACE)) if text else []
-            split.append([w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)])
-        new = {w for words in split for w in words if w not in self.known}
+            words = WORDS.findall((SPACE + text).replace(" ", SPACE)) if text else []
+            if any(len(w) > LONGEST_WORD for w in words):
+                words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+            split.append(words)
+        new = set().union(*split) - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, {w for words in split for w in words}
+            self.known, new = {}, set().union(*split)
         by_length: dict[int, list[str]] = {}
         for word in new:
             by_length.setdefault(len(word), []).append(word)
@@ -118,13 +127,13 @@ class PieceCoder:
             step = max(1, BATCH_CHARACTERS // length)
             for i in range(0, len(words), step):
                 self.known.update(zip(words[i : i + step], self._search(words[i : i + step])))
-        empty = np.empty(0, np.int32)
-        return [np.concatenate([empty, *[self.known[w] for w in words]]) for words in split]
+        known = self.known
+        return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids; the space that every text was given at its start is taken off."""
-        data = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.text_of[i].encode() for i in ids.tolist())
-        return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        table = self.bytes_of
+        return b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
 
 
 def encode_documents(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -63,8 +63,9 @@ def repeated_words(words: Column) -> Column:
 def text_rules(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """``documents`` with the measures of each whole text and ``base_failed``; a null text has no words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = F.filter(F.split(text, SPACES), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda line: _count_outside(line, SPACE_CHARACTERS) > 0)
+    trimmed = F.btrim(text, F.lit(SPACE_CHARACTERS))
+    words = F.when(trimmed != "", F.split(trimmed, SPACES)).otherwise(F.array().cast("array<string>"))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARACTERS)) != "")
     measured = documents.withColumns({"_words": words, "_lines": lines}).withColumns(
         {
             "n_words": F.size("_words").cast("long"),
@@ -80,7 +81,8 @@ def text_rules(documents: DataFrame, text_col: str = "text") -> DataFrame:
 
 def _lines(text: Column) -> Column:
     """(hash, words, setting) of every line with a word; the setting stands for the lines around it."""
-    normal = F.filter(F.transform(F.split(F.lower(text), "\n"), lambda x: F.trim(F.regexp_replace(x, SPACES, " "))), lambda x: x != "")
+    single = F.regexp_replace(F.lower(text), " *[\\x09\\x0B-\\x0D][\\x20\\x09\\x0B-\\x0D]*|  +", " ")
+    normal = F.filter(F.transform(F.split(single, "\n"), lambda x: F.trim(x)), lambda x: x != "")
     hashed = F.transform(normal, lambda x: F.struct(F.xxhash64(x).alias("line"), (F.length(x) - _count_outside(x, " ") + 1).alias("words")))
     around = lambda rows: F.transform(
         rows,

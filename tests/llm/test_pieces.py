@@ -3,16 +3,14 @@
 import os
 import random
 
-from sentencepiece import SentencePieceProcessor
-
-from jobtide.llm.pieces import BYTE_PENALTY, encode_documents
+from jobtide.llm.pieces import PieceCoder, encode_documents
 
 
 def test_round_trip_and_best_score(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model = SentencePieceProcessor(model_file=path)
-    score = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-    lowest = min(score.values()) - BYTE_PENALTY
+    coder = PieceCoder(path)
+    score = {coder.text_of[i]: s for i, s in coder.score_of.items()}
+    lowest = coder.fallback
 
     def best(text):
         text = ("▁" + text).replace(" ", "▁")
@@ -29,7 +27,7 @@ def test_round_trip_and_best_score(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, ids int").repartition(3)
     got = {r.doc_id: r for r in encode_documents(docs, path).collect()}
     assert {i: r.decoded for i, r in got.items()} == {i: t or "" for i, t in enumerate(texts)}
-    value = lambda i: lowest if model.is_byte(i) else model.get_score(i)
+    value = lambda i: coder.score_of.get(i, lowest)
     for i, text in enumerate(texts):
         if text and text != "z" * 3000:
             assert abs(sum(map(value, got[i].ids)) - best(text)) < 1e-6 * abs(best(text)), text
