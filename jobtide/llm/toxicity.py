@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import stored
 from ..sources.tables import read_table
 
-GRAMS = (4, 5)
+GRAMS = (4, 6, 8)
 BUCKET_BITS = 22
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint64)
@@ -40,12 +40,12 @@ def buckets(text: bytes | None) -> Iterator[np.ndarray]:
     data = b" " + (text or b"") + b" "
     for start in range(0, len(data), CHUNK):
         letters = LOWER[np.frombuffer(data[start : start + CHUNK + max(GRAMS) - 1], np.uint8)]
-        for n in GRAMS:
-            if len(letters) >= n:
-                hashed = np.full(len(letters) - n + 1, n, np.uint64)
-                for i in range(n):
-                    hashed = (hashed + letters[i : len(letters) - n + 1 + i]) * MULTIPLIER
-                    hashed ^= hashed >> np.uint64(29)
+        # Each pass makes every n-gram one byte longer.
+        hashed = np.zeros(len(letters), np.uint64)
+        for n in range(1, min(max(GRAMS), len(letters)) + 1):
+            hashed = (hashed[: len(letters) - n + 1] + letters[n - 1 :]) * MULTIPLIER
+            hashed ^= hashed >> np.uint64(29)
+            if n in GRAMS:
                 yield ((hashed * MULTIPLIER) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
