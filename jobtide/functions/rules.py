@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from .. import schema
 from ..sources.tables import read_table
 
-# Largest rule table compiled into expressions.
-MAX_RULE_TERMS = 20_000
-
-
 @dataclass(frozen=True)
 class RuleBook:
     """Ordered terms (and labels) of every rule set."""
@@ -29,14 +25,8 @@ class RuleBook:
     entries: dict[str, tuple[tuple[str, str | None], ...]] = field(default_factory=dict)
 
     @classmethod
-    def from_table(cls, rule_terms: DataFrame, max_terms: int = MAX_RULE_TERMS) -> RuleBook:
-        rows = (
-            rule_terms.select("rule_set", "term_order", "rule_id", "term", "label")
-            .limit(max_terms + 1)
-            .collect()
-        )
-        if len(rows) > max_terms:
-            raise ValueError(f"rule table exceeds {max_terms} terms; join it as a table instead")
+    def from_table(cls, rule_terms: DataFrame) -> RuleBook:
+        rows = rule_terms.select("rule_set", "term_order", "rule_id", "term", "label").collect()
         grouped: dict[str, list] = {}
         for r in sorted(rows, key=lambda r: (r.rule_set, r.term_order, r.rule_id)):
             grouped.setdefault(r.rule_set, []).append((r.term, r.label))

@@ -34,8 +34,8 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.landed(spark, tables_dir)
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payloads.parsed_html(_pages(spark, tables_dir))
+def _parsed(spark: SparkSession, tables_dir: str, source: str, kind: str) -> DataFrame:
+    return payloads.parsed_html(_pages(spark, tables_dir), source, kind)
 
 
 # ------------------------------------------------------------------ validation
@@ -136,7 +136,7 @@ def _export(spark: SparkSession, tables_dir: str, board: str) -> DataFrame:
         df = build(pages, book)
     else:
         build = boards.saramin_export if board == schema.SARAMIN else boards.jobkorea_export
-        df = build(payloads.parsed_html(pages), book)
+        df = build(payloads.parsed_html(pages, board), book)
     return df.select(*EXPORT_COLUMNS[board])
 
 
@@ -245,14 +245,14 @@ def bound_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ page-level extractions
 def extract_iframe_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir).where((F.col("source") == F.lit(schema.JOBKOREA)) & (F.col("kind") == F.lit("detail")))
+    parsed = _parsed(spark, tables_dir, schema.JOBKOREA, "detail")
     rows = parsed.select("page_id", "posting_id", F.posexplode("frames").alias("pos", "src"))
     link = F.when(F.col("src").startswith("/"), F.concat(F.lit(schema.JOBKOREA_HOST), F.col("src"))).otherwise(F.col("src"))
     return rows.select("page_id", "posting_id", (F.col("pos") + 1).cast("int").alias("position"), link.alias("link"))
 
 
 def card_extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir).where((F.col("source") == F.lit(schema.JOBKOREA)) & (F.col("kind") == F.lit("list")))
+    parsed = _parsed(spark, tables_dir, schema.JOBKOREA, "list")
     ids = F.array_distinct(F.filter(F.transform("links", lambda l: l["raw_id"]), lambda i: i.rlike("^[0-9]+$")))
     companies = F.filter(F.transform("company_texts", lambda t: F.trim(t)), lambda t: t != F.lit(""))
     out = parsed.select("page_id", "run_date", "keyword", "page", F.size(ids).alias("linked_ids"), F.size(companies).alias("companies"))
@@ -264,14 +264,14 @@ def card_extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_boilerplate_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company-name texts of jobkorea result pages without interface labels, in page order."""
-    parsed = _parsed(spark, tables_dir).where((F.col("source") == F.lit(schema.JOBKOREA)) & (F.col("kind") == F.lit("list")))
+    parsed = _parsed(spark, tables_dir, schema.JOBKOREA, "list")
     rows = parsed.select("page_id", "run_date", "keyword", "page", F.posexplode("company_texts").alias("pos", "text"))
     rows = rows.select("page_id", "run_date", "keyword", "page", (F.col("pos") + 1).cast("int").alias("position"), F.trim("text").alias("company"))
     return rows.where((F.col("company") != F.lit("")) & ~F.col("company").isin(*BOILERPLATE_LABELS))
 
 
 def route_saramin_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cards = boards.saramin_card_rows(_parsed(spark, tables_dir))
+    cards = boards.saramin_card_rows(_parsed(spark, tables_dir, schema.SARAMIN, "list"))
     routed = boards.route_saramin_conditions(F.col("card")["conditions"])
     return cards.select(
         "page_id", F.col("position").alias("card"),
@@ -281,7 +281,7 @@ def route_saramin_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_jobkorea_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = RuleBook.load(spark, tables_dir)
-    rows = boards.jobkorea_detail_rows(_parsed(spark, tables_dir), book)
+    rows = boards.jobkorea_detail_rows(_parsed(spark, tables_dir, schema.JOBKOREA, "detail"), book)
     s = F.col("slots")
     return rows.select(
         "page_id", "posting_id", s["employment_type"].alias("employment_type"), s["experience"].alias("experience"),
@@ -367,7 +367,7 @@ def attach_details(spark: SparkSession, tables_dir: str) -> DataFrame:
         "run_date", F.lit(schema.WANTED).alias("source"), F.col("page_id").alias("list_page_id"), "position",
         F.col("item")["id"].cast("string").alias("posting_id"),
     )
-    parsed = payloads.parsed_html(pages.where(F.col("kind") == F.lit("list")))
+    parsed = payloads.parsed_html(pages, schema.JOBKOREA, "list")
     jk = boards.jobkorea_cards(parsed).select(
         "run_date", F.lit(schema.JOBKOREA).alias("source"), F.col("page_id").alias("list_page_id"), "position", "posting_id"
     )

@@ -18,7 +18,7 @@ from ..functions.text import contains_any, matched_terms
 from ..operators import dedup, snapshots
 from ..sources import warehouse
 from ..sources.exports import CONFORMED_COLUMNS
-from ..session import checkpoint_dir
+from ..session import stored
 from ..sources.tables import read_table
 from . import curate as cur
 
@@ -171,50 +171,75 @@ def stage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ the scheduled daily job
+def previous_run_urls(spark: SparkSession, tables_dir: str, day, book: RuleBook) -> DataFrame:
+    """URLs of the snapshot before ``day``: the latest earlier run with curated rows, else the prior snapshot.
+
+    Curated from the exports, so it doesn't depend on which runs were published before.
+    """
+    dates = read_table(spark, tables_dir, "source_exports").select("run_date").where(F.col("run_date") < F.lit(day)).distinct()
+    for row in dates.orderBy(F.desc("run_date")).toLocalIterator():
+        urls = stored(cur.curated_snapshots(spark, tables_dir, row.run_date, book=book).select("url").distinct(), "previous-urls")
+        if not urls.isEmpty():
+            return urls
+    return cur.prior_snapshot(spark, tables_dir).select(F.coalesce("url", F.lit("")).alias("url")).distinct()
+
+
 def publish_daily_run(
     spark: SparkSession, tables_dir: str, warehouse_dir: str, run_date: str = schema.DEFAULT_RUN_DATE
 ) -> dict[str, int]:
     """Curate ``run_date`` and publish its outputs under ``warehouse_dir``.
 
-    Writes the run's snapshot and new postings keyed by the run date (a rerun
-    supersedes the earlier write of that date), the active postings as a new
-    version of the serving table (also as CSV), the run's row of the run log
-    (earlier log rows stay as they are) and the merged history. The previous
-    snapshot is the latest published run before ``run_date``, or the prior
-    snapshot table on a first run, so a rerun of the same date gives the same
-    outputs.
+    Writes the run's snapshot, new postings, run log row and history row keyed by
+    the run date; a rerun supersedes them. If a later run is already published,
+    its new postings and history row are worked out again, because they depend
+    on this one. The serving table always holds the latest published run's
+    active postings. Publishing dates in any order gives the same tables.
     """
-    checkpoint_dir(spark)
     book = RuleBook.load(spark, tables_dir)
     day = cur._as_date(run_date)
-    snap = cur.curated_snapshots(spark, tables_dir, day, book=book)
     wh = warehouse.Warehouse(spark, warehouse_dir)
-    prev = wh.previous_snapshot(day)
-    if prev is None:
-        prev = cur.prior_snapshot(spark, tables_dir)
-    prev_urls = prev.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
-    # Cut lineage: the snapshot feeds five outputs.
-    snap = snap.checkpoint()
-    new = snap.join(prev_urls, "url", "left_anti")
-    closed = prev_urls.join(snap.select("url"), "url", "left_anti").select(F.lit(day).alias("run_date"), "url")
-    flagged = snap.join(prev_urls.withColumn("_seen", F.lit(True)), "url", "left").select(
-        *snap.columns, F.col("_seen").isNull().alias("is_new")
-    )
+    snap = stored(cur.curated_snapshots(spark, tables_dir, day, book=book), "snapshot")
     wh.write_runs("snapshots", snap, keys=[day])
-    wh.write_runs("new_postings", new.select("run_date", "url", "source", "company", "title", "deadline"), keys=[day])
-    active = snapshots.active_only(snap)
-    wh.write_table("active_postings", active)
-    wh.write_table("active_postings_csv", active.drop("run_date"), fmt="csv")
-    if not wh.exists("run_log_seed"):
-        wh.write_table("run_log_seed", read_table(spark, tables_dir, "run_log"))
-    stats = cur.run_stats(cur.export_lines(spark, tables_dir, day))
-    wh.write_runs("run_log", stats, keys=[day.isoformat()], column="date", partition=False)
-    history = cur.daily_history(flagged, closed)
-    wh.upsert_history(history, seed=read_table(spark, tables_dir, "job_history"), merge=cur.merge_history)
+    _publish_changes(spark, tables_dir, wh, day, snap, book)
+    published = wh.read_runs("snapshots")
+    later = published.where(F.col("run_date") > F.lit(day)).agg(F.min("run_date").alias("d")).first().d
+    if later is not None:
+        _publish_changes(spark, tables_dir, wh, later, stored(published.where(F.col("run_date") == F.lit(later)), "snapshot"), book)
+    publish_serving(wh)
+    log = wh.read_table("run_log")
+    if log is None:
+        log = read_table(spark, tables_dir, "run_log").withColumn("logged_run", F.lit(None).cast("date"))
+    stats = cur.run_stats(cur.export_lines(spark, tables_dir, day)).withColumn("logged_run", F.lit(day))
+    wh.write_table("run_log", log.where(~F.col("logged_run").eqNullSafe(F.lit(day))).unionByName(stats))
     counts = snap.agg(F.count(F.lit(1)).alias("n"), F.count_if(enrich.is_active(F.col("deadline"), F.col("run_date"))).alias("a")).first()
     return {"snapshot": counts.n, "active": counts.a, "expired": counts.n - counts.a}
 
 
+def _publish_changes(spark: SparkSession, tables_dir: str, wh: warehouse.Warehouse, day, snap: DataFrame, book: RuleBook) -> None:
+    """New postings and history row of one run against the snapshot before it."""
+    before = previous_run_urls(spark, tables_dir, day, book)
+    closed = before.join(snap.select("url"), "url", "left_anti").select(F.lit(day).alias("run_date"), "url")
+    flagged = snap.join(before.withColumn("_seen", F.lit(True)), "url", "left").select(*snap.columns, F.col("_seen").isNull().alias("is_new"))
+    new = flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline")
+    wh.write_runs("new_postings", new, keys=[day])
+    wh.upsert_history(cur.daily_history(flagged, closed), seed=read_table(spark, tables_dir, "job_history"), merge=cur.merge_history)
+
+
+def publish_serving(wh: warehouse.Warehouse) -> None:
+    """The latest published run's active postings, as Parquet and CSV."""
+    runs = wh.read_runs("snapshots")
+    latest = runs.agg(F.max("run_date").alias("d")).first().d
+    active = snapshots.active_only(runs.where(F.col("run_date") == F.lit(latest)))
+    wh.write_table("active_postings", active)
+    wh.write_table("active_postings_csv", active.drop("run_date"), fmt="csv")
+
+
+def complete_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earlier run log rows, as they are, and one row per run of the exports."""
+    earlier = read_table(spark, tables_dir, "run_log")
+    return earlier.unionByName(run_stats_log(spark, tables_dir)).select("date", "time", *schema.BOARD_FILES, "total")
+
+
 # ------------------------------------------------------------------ alerts
 def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One chat message per run date with new postings: totals per board, no posting list.
@@ -256,7 +281,7 @@ def top_skills_of_run(spark: SparkSession, tables_dir: str, run_date: str | None
 
 
 def publish_all_runs(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
-    """Replay every run date: flagged snapshots, new, closed and active postings per run partition.
+    """Replay every run date: snapshots, new and closed postings per run, and the latest run's serving table.
 
     Run dates depend on each other only through the previous snapshot, which
     the plan joins in, so all dates are written in one pass; a rerun
@@ -269,8 +294,8 @@ def publish_all_runs(spark: SparkSession, tables_dir: str, warehouse_dir: str) -
     previous = snapshots.previous_urls(snaps, prior)
     flagged = snapshots.flag_new(snaps, None, previous)
     dates = [r.run_date for r in snaps.select("run_date").distinct().collect()]
-    wh.write_runs("snapshots", flagged, keys=dates)
+    wh.write_runs("snapshots", snaps, keys=dates)
     wh.write_runs("new_postings", flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline"), keys=dates)
     wh.write_runs("closed_postings", snapshots.closed_urls(snaps, None, previous), keys=dates)
-    wh.write_runs("active_postings", snapshots.active_only(snaps), keys=dates)
+    publish_serving(wh)
     snaps.unpersist()

@@ -8,6 +8,8 @@ the URL was seen) or run over the distinct run dates only.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,3 +143,53 @@ def employment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(sizes, "run_date").select(
         "run_date", "employment_type", "postings", (F.col("postings") / F.col("_n")).cast("double").alias("share")
     )
+
+
+def _postings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Curated postings of all runs that have a URL, with only the columns needed."""
+    return cur.curated_snapshots(spark, tables_dir).where(F.col("url") != "").select("run_date", "url", *columns)
+
+
+def posting_duration_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long roles stay open: days between a posting's first and last run, per industry of its first run."""
+    latest = read_table(spark, tables_dir, "source_exports").agg(F.max("run_date").alias("latest")).first().latest
+    spans = _postings(spark, tables_dir, "industry").groupBy("url").agg(
+        F.min_by("industry", "run_date").alias("industry"), F.min("run_date").alias("first"), F.max("run_date").alias("last")
+    )
+    days = F.datediff("last", "first")
+    return spans.groupBy("industry").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("last") == F.lit(latest)).alias("still_open"),
+        F.avg(days).alias("mean_days"),
+        F.percentile(days, F.lit(0.5)).alias("median_days"),
+        F.max(days).alias("max_days"),
+    )
+
+
+def salary_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest stated salaries in units of 10,000 won per industry, from each posting's latest run."""
+    postings = _postings(spark, tables_dir, "industry", "salary").groupBy("url").agg(
+        F.max_by(F.struct("industry", "salary"), "run_date").alias("p")
+    )
+    text = F.replace(F.col("p.salary"), F.lit(","), F.lit(""))
+    floor = F.when(text.contains("만원") & text.rlike("[0-9]"), F.regexp_extract(text, "[0-9]+", 0).cast("double"))
+    return postings.select("p.industry", floor.alias("floor")).groupBy("industry").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count("floor").alias("stated"),
+        F.min("floor").alias("min_floor"),
+        F.percentile("floor", F.lit(0.5)).alias("median_floor"),
+        F.max("floor").alias("max_floor"),
+    )
+
+
+def board_overlap_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings that each pair of boards shares on a run, by exact company and title."""
+    rows = cur.conformed_exports(spark, tables_dir, distinct=False).select("run_date", "company", "title", "source")
+    # At most four boards list a company and title, so the set stays small.
+    listed = rows.groupBy("run_date", "company", "title").agg(F.collect_set("source").alias("boards"))
+    labels = [schema.BOARD_LABELS[b] for b in schema.BOARD_FILES]
+    pairs = list(combinations(labels, 2))
+    both = lambda a, b: F.array_contains("boards", a) & F.array_contains("boards", b)
+    counts = listed.groupBy("run_date").agg(*[F.count_if(both(a, b)).alias(f"_{n}") for n, (a, b) in enumerate(pairs)])
+    stacked = F.explode(F.array(*[F.struct(F.lit(a).alias("board_a"), F.lit(b).alias("board_b"), F.col(f"_{n}").alias("shared")) for n, (a, b) in enumerate(pairs)]))
+    return counts.select("run_date", stacked.alias("p")).select("run_date", "p.*")

@@ -9,12 +9,12 @@ the landed ``source_exports`` table) into the canonical posting rows.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema
+from .tables import path_exists
 
 BOM = "﻿"
 
@@ -46,7 +46,7 @@ def read_export_csv(spark: SparkSession, path: str, file_source: str, run_date:
     empty = spark.createDataFrame(
         [], "export_row long, run_date date, file_source string, line_no int, " + ", ".join(f"{c} string" for c in schema.POSTING_COLUMNS)
     )
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         return empty
     raw = (
         spark.read.option("header", "false")

@@ -49,20 +49,17 @@ def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landed_pages")
 
 
-def _closes(body: Column) -> Column:
-    """The trimmed body ends with the bracket its first character opens."""
-    t = F.trim(body)
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    return F.when(first == F.lit("{"), last == F.lit("}")).when(first == F.lit("["), last == F.lit("]")).otherwise(F.lit(True))
+def _is_json(body: Column) -> Column:
+    """The text is exactly one JSON value: put before a marker in an array, it makes two elements."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(',"~end"]'))) == 2, F.lit(False))
 
 
 def bad_reason(source: Column, status: Column, body: Column) -> Column:
     """First failing check of a fetch, null for a good one."""
-    json_ok = F.try_parse_json(body).isNotNull() & _closes(body)
     return (
         F.when(status != F.lit(200), F.lit("status"))
         .when(F.coalesce(body, F.lit("")) == F.lit(""), F.lit("empty"))
-        .when(source.isin(*JSON_BOARDS) & ~json_ok, F.lit("invalid_json"))
+        .when(source.isin(*JSON_BOARDS) & ~_is_json(body), F.lit("invalid_json"))
     )
 
 
@@ -120,14 +117,15 @@ def remember_items(pages: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ HTML boards
-def parsed_html(pages: DataFrame) -> DataFrame:
+def parsed_html(pages: DataFrame, source: str | None = None, kind: str | None = None) -> DataFrame:
     """Valid saramin and jobkorea pages with their extracted elements (one Python pass).
 
+    Pages of other boards and kinds than ``source`` and ``kind`` are left out by the scan.
+
     Only page metadata and the HTML cross into Python; saramin cards are read
     from the JSON wrapper's ``innerHTML`` first.
     """
-    html_pages = pages.where(F.col("source").isin(schema.SARAMIN, schema.JOBKOREA))
-    good = html_pages.where(bad_reason(F.col("source"), F.col("status"), F.col("body")).isNull())
+    good = good_pages(pages.where(F.col("source").isin(schema.SARAMIN, schema.JOBKOREA)), source, kind)
     html = F.when(
         F.col("source") == F.lit(schema.SARAMIN), F.from_json("body", SARAMIN_WRAPPER)["innerHTML"]
     ).otherwise(F.col("body"))

@@ -4,27 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables whose rows carry most of the work (export lines, raw payloads).
-WORK_TABLES = ("source_exports", "landed_pages")
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin over every core when the scan yields fewer partitions than cores.
-
-    A small table stored as one row group scans as one partition, which would
-    run all per-row work on a single core. Large inputs already split into
-    many partitions and are returned unchanged. Filters and column pruning
-    still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if name in WORK_TABLES else df
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path (or Spark's default) names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)

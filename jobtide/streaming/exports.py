@@ -19,11 +19,9 @@ from ..functions.rules import RuleBook
 from ..operators import snapshots
 from ..plans import curate as cur
 from ..sources.exports import conform
+from ..sources.tables import path_exists
 from ..sources.warehouse import Warehouse
 
-# How long after a line lands a reloaded copy of it can still arrive.
-RELOAD_DELAY = "3 days"
-
 
 def export_stream(spark: SparkSession, landing_dir: str, file_schema, files_per_trigger: int = 10) -> DataFrame:
     """Export lines of files landing in ``landing_dir``, oldest files first."""
@@ -35,16 +33,6 @@ def export_stream(spark: SparkSession, landing_dir: str, file_schema, files_per_
     )
 
 
-def deduplicated(lines: DataFrame, delay: str = RELOAD_DELAY) -> DataFrame:
-    """Lines with reloaded copies (same export_row) dropped; state expires with the watermark.
-
-    ``loaded_at`` is a local time without zone; the watermark runs on its value
-    read in the session time zone.
-    """
-    timed = lines.withColumn("_landed", F.col("loaded_at").cast("timestamp"))
-    return timed.withWatermark("_landed", delay).dropDuplicatesWithinWatermark(["export_row"]).drop("_landed")
-
-
 def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -53,29 +41,42 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # ------------------------------------------------------------------ clean landing table
 def start_dedup_exports(lines: DataFrame, clean_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each export line once to a clean Parquet table (exactly-once file sink)."""
-    writer = deduplicated(lines).writeStream.format("parquet").option("path", clean_dir).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+    """Append each export line once to a clean Parquet table, whenever its copies land.
+
+    A batch is compared with the clean lines of the run dates it touches only.
+    """
+    spark = lines.sparkSession
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["export_row"])
+        if path_exists(spark, clean_dir):
+            touched = [r.run_date for r in batch.select("run_date").distinct().collect()]
+            known = spark.read.schema(batch.schema).parquet(clean_dir).where(F.col("run_date").isin(touched))
+            fresh = fresh.join(known.select("export_row"), "export_row", "left_anti").select(batch.columns)
+        fresh.write.mode("append").parquet(clean_dir)
+
+    return _run(lines.writeStream.foreachBatch(append), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ run counts
 def start_run_counts(lines: DataFrame, warehouse_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep (run_date, file_source, rows, last_loaded) current as files land.
+    """Keep ``run_counts`` (run_date, file_source, rows, last_loaded) current as files land.
 
-    The aggregate has one row per run and board, so complete mode publishes
-    the whole small table as a new version of ``run_counts`` each batch; a
-    replayed batch publishes the same content again.
+    A log of slim line ids stands behind the counts: each batch counts the run
+    dates it touches again, so late files and repeated batches give the batch result.
     """
     wh = Warehouse(lines.sparkSession, warehouse_dir)
-    counts = deduplicated(lines).groupBy("run_date", "file_source").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"), F.max("loaded_at").alias("last_loaded")
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        wh.write_table("run_counts", batch)
+        touched = [r.run_date for r in batch.select("run_date").distinct().collect()]
+        if not touched:
+            return
+        wh.append_log("counted_lines", batch.select("run_date", "file_source", "export_row", "loaded_at").distinct())
+        known = wh.read_log("counted_lines").where(F.col("run_date").isin(touched)).dropDuplicates(["run_date", "file_source", "export_row"])
+        counts = known.groupBy("run_date", "file_source").agg(F.count(F.lit(1)).cast("long").alias("rows"), F.max("loaded_at").alias("last_loaded"))
+        wh.write_runs("run_counts", counts, keys=touched)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _run(writer, checkpoint, available_now)
+    return _run(lines.writeStream.foreachBatch(publish), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ incremental curation
@@ -149,5 +150,5 @@ def start_incremental_curation(
     available_now: bool = True,
 ) -> StreamingQuery:
     job = IncrementalCuration(lines.sparkSession, warehouse_dir, prior, book)
-    writer = deduplicated(lines).writeStream.foreachBatch(job.process)
+    writer = lines.writeStream.foreachBatch(job.process)
     return _run(writer, checkpoint, available_now)

@@ -122,9 +122,8 @@ def test_publish_daily_run_is_idempotent(spark, scratch):
     assert urls(wh.read_runs("new_postings").where(F.col("run_date") == DAY)) == ["u4", "u6"]
     assert urls(wh.read_table("active_postings")) == ["u1", "u6"]
     assert wh.read_table("active_postings_csv", fmt="csv").count() == 2
-    runs = wh.read_runs("run_log", column="date")
-    assert runs.count() == 2 and runs.where("date = '2026-06-12'").first().total == 6
-    assert wh.read_table("run_log_seed").count() == 1
+    runs = wh.read_table("run_log")
+    assert runs.count() == 3 and runs.where("date = '2026-06-12'").first().total == 6
     hist = wh.read_table("job_history")
     assert hist.count() == 2 and hist.where("date = '2026-06-12'").first().closed_jobs == 1
 
@@ -135,3 +134,18 @@ def test_notification_outbox_counts_new_postings(spark, scratch):
     assert len(rows) == 1
     assert rows[0].new_postings == 2
     assert rows[0].message == "[2026-06-12] 새 채용 공고 2건 (원티드 0, 사람인 1, 잡코리아 0, 리멤버 1)"
+
+
+def test_publishing_in_any_order_gives_the_same_tables(spark, scratch):
+    folder = write_tables(spark, scratch + "/in", two_day_lines(), CASE_PRIOR)
+    for order in (["2026-06-12"], ["2026-06-12", "2026-06-11"], ["2026-06-11", "2026-06-12", "2026-06-11"]):
+        out = f"{scratch}/{len(order)}"
+        for day in order:
+            daily.publish_daily_run(spark, folder, out, day)
+        wh = Warehouse(spark, out)
+        assert urls(wh.read_table("active_postings")) == ["u1", "u6"]
+        want = {r.run_date.isoformat(): (r.total_jobs, r.new_jobs, r.closed_jobs) for r in daily.daily_history(spark, folder).collect()}
+        got = {r.date: (r.total_jobs, r.new_jobs, r.closed_jobs) for r in wh.read_table("job_history").collect()}
+        assert got == {day: want[day] for day in set(order)}
+        new = {(r.run_date, r.url) for r in wh.read_runs("new_postings").collect()}
+        assert new == {(r.run_date, r.url) for r in daily.new_postings(spark, folder).collect() if r.run_date.isoformat() in order}

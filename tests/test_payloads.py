@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.plans import collect
-from jobtide.sources import html
+from jobtide.sources import html, payloads
 
 from .pages import JOBKOREA_LIST, SARAMIN_HTML, write_pages
 
@@ -122,3 +123,10 @@ def test_curate_from_payloads(spark, folder):
     assert rows["https://www.wdjobs.example/wd/1"]["source"] == "원티드"
     assert rows["https://career.rmbapp.example/job/postings/7"]["experience"] == "0"
     assert rows[""]["source"] == "사람인"
+
+
+def test_only_one_whole_json_value_is_valid(spark):
+    cases = {'{"a":1}\n': True, '{"a":1,"a":2}': True, " [1] ": True, "3": True, '{"a":1}{"b":2}': False, '{"a":1} x}': False, '{"a":[1,': False, '1,2': False, "{": False}
+    rows = spark.createDataFrame([(b, ok) for b, ok in cases.items()], "body string, ok boolean")
+    reason = payloads.bad_reason(F.lit("wanted"), F.lit(200), F.col("body"))
+    assert {r.body: r.good for r in rows.select("body", reason.isNull().alias("good")).collect()} == cases

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobtide.plans import collect, daily, reports
 from jobtide.sources.warehouse import Warehouse
 
+from .conftest import tables
 from .pages import write_pages
 from .tables import CASE_LINES, CASE_PRIOR, export_row, write_tables
 
@@ -38,6 +39,16 @@ def test_reload_quarantine_keeps_one_copy(spark, scratch):
     assert wh.read_runs("reload_copies").count() == 2
 
 
+def test_reload_quarantine_keeps_every_line_of_any_layout(spark, scratch):
+    source = spark.read.parquet(tables("sf0.01") + "/source_exports.parquet")
+    lines, rows = source.select("export_row").distinct().count(), source.count()
+    for parts in (1, 9):
+        source.repartition(parts).write.parquet(f"{scratch}/in{parts}/source_exports.parquet")
+        reports.quarantine_reloads(spark, f"{scratch}/in{parts}", f"{scratch}/wh{parts}")
+        wh = Warehouse(spark, f"{scratch}/wh{parts}")
+        assert (wh.read_runs("clean_lines").count(), wh.read_runs("reload_copies").count()) == (lines, rows - lines)
+
+
 def test_payload_quarantine_splits_pages(spark, scratch):
     folder = write_pages(spark, scratch + "/in")
     collect.publish_quarantine(spark, folder, scratch + "/out")

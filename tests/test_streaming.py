@@ -76,7 +76,7 @@ def test_clean_landing_and_run_counts_survive_a_restart(spark, scratch):
     run()
     clean = spark.read.parquet(scratch + "/clean")
     assert clean.count() == clean.select("export_row").distinct().count() == 9
-    counts = {(r.run_date.isoformat(), r.file_source): r.rows for r in Warehouse(spark, scratch + "/wh").read_table("run_counts").collect()}
+    counts = {(r.run_date.isoformat(), r.file_source): r.rows for r in Warehouse(spark, scratch + "/wh").read_runs("run_counts").collect()}
     assert counts == {
         ("2026-06-11", "wanted"): 2,
         ("2026-06-11", "remember"): 1,
