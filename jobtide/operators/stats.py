@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schema
 from ..functions.text import split_skills
+from ..session import stored
 
 
 def as_number(col: Column) -> Column:
@@ -149,3 +150,18 @@ def skill_pairs(df: DataFrame) -> DataFrame:
     return exploded.groupBy(F.col("p.a").alias("skill_a"), F.col("p.b").alias("skill_b")).agg(
         F.count(F.lit(1)).cast("long").alias("postings")
     )
+
+
+def ranked(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
+    """All rows with their 1-based place by ``order``, which has to be free of ties.
+
+    Rows are sorted by ranges and numbered inside each range; only the ranges'
+    row counts are added up in one place.
+    """
+    rows = stored(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "ranked")
+    # The upper bits of the generated id name the range, the lower 33 the row in it.
+    rows = rows.withColumn("_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(starts, "_range").withColumn(rank, place).drop("_range", "_at", "_start")

@@ -188,6 +188,41 @@ def curate_from_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.enrich_postings(kept, book).select(*cur.SNAPSHOT_COLUMNS)
 
 
+def _collected_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(run_date, file_source, url, in_export, in_pages) of every posting URL on the landed pages' run dates."""
+    loaded = cur.export_lines(spark, tables_dir).select("run_date", "file_source", "url", F.lit(True).alias("in_export"), F.lit(False).alias("in_pages"))
+    both = loaded.join(_pages(spark, tables_dir).select("run_date").distinct(), "run_date", "left_semi")
+    for board in schema.BOARD_FILES:
+        rebuilt = _export(spark, tables_dir, board).select(
+            "run_date", F.lit(board).alias("file_source"), "url", F.lit(False).alias("in_export"), F.lit(True).alias("in_pages")
+        )
+        both = both.unionByName(rebuilt)
+    found = both.where(F.col("url") != "").groupBy("run_date", "file_source", "url")
+    return found.agg(F.max("in_export").alias("in_export"), F.max("in_pages").alias("in_pages"))
+
+
+def reconcile_collected_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting URLs that the boards' exports and the exports rebuilt from pages share or miss, per run and board."""
+    exported, rebuilt = F.col("in_export"), F.col("in_pages")
+    measures = {
+        "exported": exported, "rebuilt": rebuilt, "shared": exported & rebuilt,
+        "only_exported": exported & ~rebuilt, "only_rebuilt": rebuilt & ~exported,
+    }
+    counts = _collected_urls(spark, tables_dir).groupBy("run_date", "file_source").agg(*[F.count_if(c).alias(n) for n, c in measures.items()])
+    boards_ = F.explode(F.array(*[F.lit(b) for b in schema.BOARD_FILES])).alias("file_source")
+    grid = _pages(spark, tables_dir).select("run_date").distinct().select("run_date", boards_)
+    return grid.join(counts, ["run_date", "file_source"], "left").fillna(0, list(measures))
+
+
+def publish_reconciliation(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
+    """Write the URLs found on one side only as the table ``unreconciled_urls``."""
+    from ..sources.warehouse import Warehouse
+
+    single = _collected_urls(spark, tables_dir).where(F.col("in_export") != F.col("in_pages"))
+    side = F.when(F.col("in_export"), "exported").otherwise("rebuilt").alias("side")
+    Warehouse(spark, warehouse_dir).write_table("unreconciled_urls", single.select("run_date", "file_source", "url", side))
+
+
 def publish_collection(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
     """Write each board's exports and the curated snapshots, per run-date partition."""
     from ..sources.warehouse import Warehouse

@@ -8,14 +8,16 @@ run log row and history row, idempotently.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schema
 from ..functions import enrich
 from ..functions.rules import RuleBook
-from ..functions.text import contains_any, matched_terms
-from ..operators import dedup, snapshots
+from ..functions.text import contains_any, matched_terms, split_skills
+from ..operators import dedup, snapshots, stats
 from ..sources import warehouse
 from ..sources.exports import CONFORMED_COLUMNS
 from ..session import stored
@@ -270,8 +272,6 @@ def top_skills_of_run(spark: SparkSession, tables_dir: str, run_date: str | None
     Curates the run (the latest loaded run date by default), splits skills and
     ranks them by mentions with their percentage of the run's postings.
     """
-    from ..operators import stats
-
     if run_date is None:
         run_date = read_table(spark, tables_dir, "source_exports").agg(F.max("run_date").alias("d")).first().d
     snap = cur.curated_snapshots(spark, tables_dir, run_date, reused=True)
@@ -280,6 +280,37 @@ def top_skills_of_run(spark: SparkSession, tables_dir: str, run_date: str | None
     return ranked.select("rank", "skill", "mentions", "ratio")
 
 
+SEEKER_SKILLS = ("SQL", "Python", "Tableau")
+SEEKER_YEARS = 3
+
+
+def match_postings_to_seeker(
+    spark: SparkSession, tables_dir: str, own_skills: Sequence[str] = SEEKER_SKILLS, years: float = SEEKER_YEARS
+) -> DataFrame:
+    """The latest run's active postings, ranked by how well they fit a job seeker.
+
+    Postings that ask for more than ``years`` of experience are left out. Skills
+    compare as whole names, ignoring case; ``missing`` names those not yet held.
+    """
+    latest = read_table(spark, tables_dir, "source_exports").agg(F.max("run_date").alias("d")).first().d
+    snap = cur.curated_snapshots(spark, tables_dir).where(F.col("run_date") == F.lit(latest))
+    open_ = enrich.is_active(F.col("deadline"), F.col("run_date"))
+    fitting = snap.where(open_ & ((F.col("experience") == "") | (F.col("experience").try_cast("double") <= years)))
+    own = F.array(*[F.lower(F.lit(s.strip())) for s in own_skills]).cast("array<string>")
+    wanted = F.array_distinct(split_skills(F.lower("skills"), (schema.UNVERIFIED,)))
+    scored = fitting.withColumn("_wanted", wanted).select(
+        "url", "source", "company", "title", "deadline",
+        F.size("_wanted").alias("asked"),
+        F.size(F.array_intersect("_wanted", own)).alias("matched"),
+        F.sort_array(F.array_except("_wanted", own)).alias("missing"),
+    )
+    scored = scored.withColumn("coverage", F.when(F.col("asked") > 0, F.col("matched") / F.col("asked")))
+    ranked = stats.ranked(scored, [F.desc("matched"), F.desc_nulls_last("coverage"), F.asc("url")])
+    return ranked.select(
+        F.col("rank").cast("int"), "url", "source", "company", "title", "deadline", "asked", "matched", "coverage", "missing"
+    )
+
+
 def publish_all_runs(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
     """Replay every run date: snapshots, new and closed postings per run, and the latest run's serving table.
 

@@ -17,6 +17,7 @@ from .. import schema
 from ..functions.enrich import is_active
 from ..operators import graph, stats
 from ..sources.tables import read_table
+from ..sources.warehouse import Warehouse
 from . import curate as cur
 
 
@@ -64,6 +65,35 @@ def posting_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("url", "_first.source", "_first.company", "_first.title", "first_seen", "last_seen", "runs_present", "spells")
 
 
+VERSIONED = tuple(c for c in schema.POSTING_COLUMNS if c not in ("url", "crawled_at"))
+
+
+def posting_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every posting's history as dated versions.
+
+    A version spans consecutive runs that list the URL unchanged. It holds from
+    ``valid_from`` up to, but without, ``valid_to``, which is null while it lasts.
+    """
+    dates = Window.orderBy("run_date")
+    runs = read_table(spark, tables_dir, "source_exports").select("run_date").distinct().select(
+        "run_date", F.row_number().over(dates).alias("idx"), F.lead("run_date").over(dates).alias("next_run")
+    )
+    seen = _postings(spark, tables_dir, *VERSIONED).join(runs, "run_date").withColumn("state", F.struct(*VERSIONED))
+    w = Window.partitionBy("url").orderBy("idx")
+    follows = (F.lag("idx").over(w) == F.col("idx") - 1) & (F.lag("state").over(w) == F.col("state"))
+    versions = seen.select("url", "run_date", "idx", "next_run", "state", F.when(follows, 0).otherwise(1).alias("starts"))
+    versions = versions.withColumn("version", F.sum("starts").over(w))
+    out = versions.groupBy("url", "version").agg(
+        F.min("run_date").alias("valid_from"), F.max_by("next_run", "idx").alias("valid_to"), F.first("state").alias("state")
+    )
+    return out.select("url", "valid_from", "valid_to", "state.*")
+
+
+def publish_posting_versions(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> None:
+    """Write the version history as the table ``posting_versions``."""
+    Warehouse(spark, warehouse_dir).write_table("posting_versions", posting_versions(spark, tables_dir))
+
+
 def returning_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New postings per run whose URL had appeared on an earlier run and vanished."""
     flagged = cur.flagged_snapshots(spark, tables_dir)
