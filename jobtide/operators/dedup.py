@@ -15,17 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], count: str | None = None) -> DataFrame:
     """One row per distinct ``keys``: the row that is smallest by ``order``.
 
-    Null keys form one group. Output columns are those of ``df`` in order.
+    Null keys form one group. Output columns are those of ``df`` in order,
+    and the number of rows with these keys under the name ``count``, if given.
     """
     keys = list(keys)
     order = [c for c in order if c not in keys]
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
+    counted = [F.count(F.lit(1)).alias(count)] if count else []
+    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"), *counted)
+    kept = [F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns]
+    return first.select(*kept, *([count] if count else []))
 
 
 POSTING_ORDER = ("source_rank", "line_no", "export_row")

@@ -175,29 +175,25 @@ def run_stats(lines: DataFrame) -> DataFrame:
 
 
 def stage_funnel(conformed: DataFrame, book: RuleBook) -> DataFrame:
-    """Rows surviving each curation stage, per run date."""
-    by_url = dedup.dedup_by_url(conformed)
-    by_pair = dedup.dedup_by_company_title(by_url)
-    curated = enrich_postings(by_pair, book).select(*SNAPSHOT_COLUMNS)
-    stages = [
-        conformed.groupBy("run_date").agg(F.countDistinct("export_row").alias("loaded")),
-        by_url.groupBy("run_date").agg(F.count(F.lit(1)).alias("after_url")),
-        by_pair.groupBy("run_date").agg(F.count(F.lit(1)).alias("after_company_title")),
-        curated.groupBy("run_date").agg(
-            F.count(F.lit(1)).alias("after_skills"),
-            F.count_if(enrich.is_active(F.col("deadline"), F.col("run_date"))).alias("active"),
-        ),
-    ]
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.join(s, "run_date", "left")
-    z = F.lit(0)
-    return out.select(
-        "run_date",
-        F.col("loaded").cast("long"),
-        F.coalesce("after_url", z).cast("long").alias("after_url"),
-        F.coalesce("after_company_title", z).cast("long").alias("after_company_title"),
-        F.coalesce("after_skills", z).cast("long").alias("after_skills"),
-        F.coalesce("active", z).cast("long").alias("active"),
-        (F.coalesce("after_skills", z) - F.coalesce("active", z)).cast("long").alias("expired"),
+    """Rows surviving each curation stage, per run date.
+
+    Every posting left by both deduplication passes carries how many URLs it
+    stands for, so one pass over the texts gives all stages after loading.
+    """
+    c = F.col
+    loaded = conformed.select("run_date", "export_row").distinct().groupBy("run_date").agg(F.count(F.lit(1)).alias("loaded"))
+    slim = conformed.select(*dedup.POSTING_ORDER, "run_date", "source", "company", "title", "skills", "deadline", "url", "description")
+    kept = dedup.keep_first(dedup.dedup_by_url(slim), ["run_date", "company", "title"], dedup.POSTING_ORDER, count="urls")
+    texts = kept.withColumn("_stext", F.lower(enrich.skill_text(c("description"), c("title"))))
+    skills = enrich.backfill_skills(c("skills"), c("description"), c("title"), c("source"), book, "_stext")
+    skilled = (skills != "") | (c("source") == schema.BOARD_LABELS[schema.SARAMIN])
+    judged = texts.select("run_date", "urls", skilled.alias("skilled"), enrich.is_active(c("deadline"), c("run_date")).alias("open"))
+    stages = judged.groupBy("run_date").agg(
+        F.sum("urls").alias("after_url"),
+        F.count(F.lit(1)).alias("after_company_title"),
+        F.count_if("skilled").alias("after_skills"),
+        F.count_if(c("skilled") & c("open")).alias("active"),
+    )
+    return loaded.join(stages, "run_date").select(
+        "run_date", "loaded", "after_url", "after_company_title", "after_skills", "active", (c("after_skills") - c("active")).alias("expired")
     )
