@@ -114,7 +114,7 @@ class PieceCoder:
         split = []
         for text in texts:
             words = WORDS.findall((SPACE + text).replace(" ", SPACE)) if text else []
-            if any(len(w) > LONGEST_WORD for w in words):
+            if max(map(len, words), default=0) > LONGEST_WORD:
                 words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
             split.append(words)
         new = set().union(*split) - self.known.keys()
@@ -127,13 +127,11 @@ class PieceCoder:
             step = max(1, BATCH_CHARACTERS // length)
             for i in range(0, len(words), step):
                 self.known.update(zip(words[i : i + step], self._search(words[i : i + step])))
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in words]), np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids; the space that every text was given at its start is taken off."""
-        table = self.bytes_of
-        return b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def encode_documents(documents: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
