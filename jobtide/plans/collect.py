@@ -10,7 +10,7 @@ whole daily collection through the curation.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schema
@@ -60,6 +60,17 @@ def publish_quarantine(spark: SparkSession, tables_dir: str, warehouse_dir: str)
 def unpack_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item count, next-page marker and reported total of every result page."""
     pages = _pages(spark, tables_dir).where(F.col("kind") == F.lit("list"))
+    return _unpacked(pages, payloads.parsed_html(pages).select("page_id", _html_items()))
+
+
+def _html_items() -> Column:
+    ids = F.filter(F.transform("links", lambda l: l["raw_id"]), lambda i: i.rlike("^[0-9]+$"))
+    cards = F.when(F.col("source") == F.lit(schema.SARAMIN), F.size("cards"))
+    return cards.otherwise(F.size(F.array_distinct(ids))).alias("_html_items")
+
+
+def _unpacked(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Facts of result pages; ``parsed`` holds (page_id, _html_items) of HTML pages, and columns to add."""
     valid = payloads.bad_reason(F.col("source"), F.col("status"), F.col("body")).isNull()
     src = F.col("source")
     body = F.col("body")
@@ -79,14 +90,6 @@ def unpack_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .when(src == F.lit(schema.REMEMBER), F.get_json_object(body, "$.meta.total_count").try_cast("long"))
         .alias("_total"),
     ).dropDuplicates(["page_id"])
-    parsed = payloads.parsed_html(pages).select(
-        "page_id",
-        F.when(F.col("source") == F.lit(schema.SARAMIN), F.size("cards"))
-        .otherwise(
-            F.size(F.array_distinct(F.filter(F.transform("links", lambda l: l["raw_id"]), lambda i: i.rlike("^[0-9]+$"))))
-        )
-        .alias("_html_items"),
-    )
     out = meta.join(parsed, "page_id", "left")
     return out.select(
         "page_id",
@@ -98,6 +101,7 @@ def unpack_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("valid"), F.coalesce("_json_items", "_html_items", F.lit(0))).otherwise(F.lit(0)).cast("int").alias("items"),
         F.when(F.col("valid"), F.col("_has_next")).alias("has_next"),
         F.when(F.col("valid"), F.col("_total")).cast("long").alias("total_count"),
+        *[c for c in parsed.columns if c not in ("page_id", "_html_items")],
     )
 
 
@@ -240,21 +244,15 @@ def publish_collection(spark: SparkSession, tables_dir: str, warehouse_dir: str)
 def bound_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages a collector would read per search word, and their raw items."""
     book = RuleBook.load(spark, tables_dir)
-    pages = _pages(spark, tables_dir)
-    unpacked = unpack_pages(spark, tables_dir)
-    parsed = payloads.parsed_html(pages.where(F.col("kind") == F.lit("list")))
-    sar = boards.saramin_card_rows(parsed)
-    card = F.col("card")
-    sar = sar.withColumn("_title", boards.saramin_title(card))
-    sar_ok = sar.where(card["has_link"] & (F.col("_title") != F.lit("")) & boards.saramin_title_kept("_title", book))
-    survivors = sar_ok.groupBy("page_id").agg(F.count(F.lit(1)).alias("_kept")).unionByName(
-        boards.jobkorea_cards(parsed).groupBy("page_id").agg(F.count(F.lit(1)).alias("_kept"))
-    )
-    df = unpacked.join(survivors, "page_id", "left")
+    pages = _pages(spark, tables_dir).where(F.col("kind") == F.lit("list"))
+    # One row per card or link title, so that every page is parsed once for its items and its survivors.
+    titles = payloads.parsed_html(pages).select("page_id", "source", _html_items(), F.explode_outer(boards.listed_titles()).alias("title"))
+    survives = (F.col("title") != F.lit("")) & ((F.col("source") == F.lit(schema.JOBKOREA)) | boards.saramin_title_kept("title", book))
+    parsed = titles.groupBy("page_id").agg(F.first("_html_items").alias("_html_items"), F.max(survives).alias("_survivors"))
+    df = _unpacked(pages, parsed)
     src = F.col("source")
-    nonempty = F.col("valid") & F.when(src.isin(schema.SARAMIN, schema.JOBKOREA), F.coalesce("_kept", F.lit(0)) > 0).otherwise(
-        F.col("items") > 0
-    )
+    listed = F.when(src.isin(schema.SARAMIN, schema.JOBKOREA), F.coalesce("_survivors", F.lit(False))).otherwise(F.col("items") > 0)
+    nonempty = F.col("valid") & listed
     # One search word's pages, in page order. No collector reads more than
     # MAX_PAGES_PER_WORD pages of one word (every read page holds an item,
     # and the largest cap is WANTED_ITEM_CAP items), so later pages are cut

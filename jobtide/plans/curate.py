@@ -12,6 +12,7 @@ run to its predecessor, which ``operators.snapshots`` expresses as joins.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,27 +74,38 @@ def curate(conformed: DataFrame, book: RuleBook) -> DataFrame:
 
 
 def curated_snapshots(
-    spark: SparkSession, tables_dir: str, run_date=None, book: RuleBook | None = None, reused: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    run_date=None,
+    book: RuleBook | None = None,
+    reused: bool = False,
+    columns: Sequence[str] = SNAPSHOT_COLUMNS,
 ) -> DataFrame:
     """Curated snapshots of one or all run dates.
 
     With ``reused`` the result is persisted (memory, spilling to disk), for
     jobs that read it several times, such as diffs against the previous run;
-    a lost executor's blocks are recomputed from lineage.
+    a lost executor's blocks are recomputed from lineage. Such jobs name the
+    ``columns`` they need, so that posting texts are kept only where they are
+    part of the result.
     """
     book = book or RuleBook.load(spark, tables_dir)
     # Identical reloaded lines collapse inside the keep-first passes.
-    snaps = curate(conformed_exports(spark, tables_dir, run_date, distinct=False), book)
+    snaps = curate(conformed_exports(spark, tables_dir, run_date, distinct=False), book).select(*columns)
     return snaps.persist(StorageLevel.MEMORY_AND_DISK) if reused else snaps
 
 
-def flagged_snapshots(spark: SparkSession, tables_dir: str, book: RuleBook | None = None) -> DataFrame:
-    """Every run's curated snapshot with ``is_new`` against the previous run."""
-    snaps = curated_snapshots(spark, tables_dir, book=book, reused=True)
+def flagged_snapshots(spark: SparkSession, tables_dir: str, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
+    """Every run's curated snapshot with ``is_new`` against the previous run; ``columns`` include run_date and url."""
+    snaps = curated_snapshots(spark, tables_dir, reused=True, columns=columns)
     return snapshots.flag_new(snaps, prior_snapshot(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ history
+# What a run's history row is counted from.
+HISTORY_COLUMNS = ("run_date", "url", "source", "industry", "skills")
+
+
 def top_skill_counts(snaps: DataFrame, n: int = 5, drop: tuple[str, ...] = ()) -> DataFrame:
     """(run_date, top_skills array<struct<skill,count>>) ordered by count desc, skill asc."""
     pieces = snaps.select("run_date", F.explode(split_skills(F.col("skills"), drop)).alias("skill"))

@@ -128,6 +128,9 @@ def match_skill_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ snapshots and diffs
+NEW_POSTING_COLUMNS = ("run_date", "url", "source", "company", "title", "deadline")
+
+
 def curate_daily_snapshot(spark: SparkSession, tables_dir: str, run_date: str = schema.DEFAULT_RUN_DATE) -> DataFrame:
     """Curated snapshot of one run date (the scan reads only that date)."""
     return cur.curated_snapshots(spark, tables_dir, run_date)
@@ -139,12 +142,12 @@ def curate_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flagged = cur.flagged_snapshots(spark, tables_dir)
-    return flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline")
+    flagged = cur.flagged_snapshots(spark, tables_dir, columns=NEW_POSTING_COLUMNS)
+    return flagged.where("is_new").drop("is_new")
 
 
 def closed_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snaps = cur.curated_snapshots(spark, tables_dir, reused=True)
+    snaps = cur.curated_snapshots(spark, tables_dir, reused=True, columns=("run_date", "url"))
     return snapshots.closed_urls(snaps, cur.prior_snapshot(spark, tables_dir)).select("run_date", "url")
 
 
@@ -154,7 +157,7 @@ def active_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = RuleBook.load(spark, tables_dir)
-    snaps = cur.curated_snapshots(spark, tables_dir, book=book, reused=True)
+    snaps = cur.curated_snapshots(spark, tables_dir, book=book, reused=True, columns=cur.HISTORY_COLUMNS)
     previous = snapshots.previous_urls(snaps, cur.prior_snapshot(spark, tables_dir))
     return cur.daily_history(snapshots.flag_new(snaps, None, previous), snapshots.closed_urls(snaps, None, previous))
 
@@ -222,7 +225,7 @@ def _publish_changes(spark: SparkSession, tables_dir: str, wh: warehouse.Warehou
     before = previous_run_urls(spark, tables_dir, day, book)
     closed = before.join(snap.select("url"), "url", "left_anti").select(F.lit(day).alias("run_date"), "url")
     flagged = snap.join(before.withColumn("_seen", F.lit(True)), "url", "left").select(*snap.columns, F.col("_seen").isNull().alias("is_new"))
-    new = flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline")
+    new = flagged.where("is_new").select(*NEW_POSTING_COLUMNS)
     wh.write_runs("new_postings", new, keys=[day])
     wh.upsert_history(cur.daily_history(flagged, closed), seed=read_table(spark, tables_dir, "job_history"), merge=cur.merge_history)
 
@@ -249,7 +252,7 @@ def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     The message is built from aggregated counts only, so its size does not
     grow with the number of postings.
     """
-    flagged = cur.flagged_snapshots(spark, tables_dir).where("is_new")
+    flagged = cur.flagged_snapshots(spark, tables_dir, columns=("run_date", "url", "source")).where("is_new")
     label = schema.BOARD_LABELS
     counts = flagged.groupBy("run_date").agg(
         F.count(F.lit(1)).cast("long").alias("new_postings"),
@@ -274,7 +277,7 @@ def top_skills_of_run(spark: SparkSession, tables_dir: str, run_date: str | None
     """
     if run_date is None:
         run_date = read_table(spark, tables_dir, "source_exports").agg(F.max("run_date").alias("d")).first().d
-    snap = cur.curated_snapshots(spark, tables_dir, run_date, reused=True)
+    snap = cur.curated_snapshots(spark, tables_dir, run_date, reused=True, columns=("run_date", "skills"))
     demand = stats.skill_demand(snap, stats.row_total(snap))
     ranked = stats.top_k(demand, [F.col("mentions").desc(), F.col("skill").asc()], n)
     return ranked.select("rank", "skill", "mentions", "ratio")
@@ -326,7 +329,7 @@ def publish_all_runs(spark: SparkSession, tables_dir: str, warehouse_dir: str) -
     flagged = snapshots.flag_new(snaps, None, previous)
     dates = [r.run_date for r in snaps.select("run_date").distinct().collect()]
     wh.write_runs("snapshots", snaps, keys=dates)
-    wh.write_runs("new_postings", flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline"), keys=dates)
+    wh.write_runs("new_postings", flagged.where("is_new").select(*NEW_POSTING_COLUMNS), keys=dates)
     wh.write_runs("closed_postings", snapshots.closed_urls(snaps, None, previous), keys=dates)
     publish_serving(wh)
     snaps.unpersist()

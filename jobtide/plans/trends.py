@@ -23,7 +23,7 @@ from . import curate as cur
 
 def skill_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings mentioning each skill per run date and their share of the run."""
-    snaps = cur.curated_snapshots(spark, tables_dir, reused=True)
+    snaps = cur.curated_snapshots(spark, tables_dir, reused=True, columns=("run_date", "skills"))
     sizes = snaps.groupBy("run_date").agg(F.count(F.lit(1)).alias("n"))
     counts = stats.skill_pieces(snaps, ["run_date"]).groupBy("run_date", "skill").agg(F.count(F.lit(1)).alias("mentions"))
     return counts.join(sizes, "run_date").select(
@@ -32,7 +32,7 @@ def skill_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def industry_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flagged = cur.flagged_snapshots(spark, tables_dir)
+    flagged = cur.flagged_snapshots(spark, tables_dir, columns=("run_date", "url", "industry"))
     return flagged.groupBy("run_date", "industry").agg(
         F.count(F.lit(1)).cast("long").alias("postings"), F.count_if("is_new").cast("long").alias("new_postings")
     )
@@ -96,7 +96,7 @@ def publish_posting_versions(spark: SparkSession, tables_dir: str, warehouse_dir
 
 def returning_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New postings per run whose URL had appeared on an earlier run and vanished."""
-    flagged = cur.flagged_snapshots(spark, tables_dir)
+    flagged = cur.flagged_snapshots(spark, tables_dir, columns=("run_date", "url"))
     first_seen = flagged.where(F.col("url") != F.lit("")).groupBy("url").agg(F.min("run_date").alias("_first"))
     in_prior = cur.prior_snapshot(spark, tables_dir).where(F.col("url") != F.lit("")).select("url").distinct().withColumn("_prior", F.lit(True))
     new = flagged.where("is_new").select("run_date", "url")
@@ -111,7 +111,7 @@ def returning_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_hiring_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snaps = cur.curated_snapshots(spark, tables_dir, reused=True)
+    snaps = cur.curated_snapshots(spark, tables_dir, reused=True, columns=("run_date", "company", "industry", "url"))
     daily = snaps.groupBy("company", "run_date").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.col("industry") == F.lit(schema.AGENCY_CLASS)).alias("agency")
     )
@@ -167,7 +167,7 @@ def salary_disclosure_by_board(spark: SparkSession, tables_dir: str) -> DataFram
 
 def employment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run date: curated postings of each employment type and their share of the run."""
-    snaps = cur.curated_snapshots(spark, tables_dir, reused=True)
+    snaps = cur.curated_snapshots(spark, tables_dir, reused=True, columns=("run_date", "employment_type"))
     counts = snaps.groupBy("run_date", "employment_type").agg(F.count(F.lit(1)).cast("long").alias("postings"))
     sizes = snaps.groupBy("run_date").agg(F.count(F.lit(1)).alias("_n"))
     return counts.join(sizes, "run_date").select(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from jobtide.plans import collect
 from jobtide.sources import html, payloads
 
-from .pages import JOBKOREA_LIST, SARAMIN_HTML, write_pages
+from .pages import JOBKOREA_LIST, PAGE_SCHEMA, SARAMIN_HTML, page, write_pages
+from .rules import RULE_SCHEMA, rule_rows
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +120,19 @@ def test_bound_pages(spark, folder):
     assert rows[("jobkorea", "데이터")]["pages_read"] == 1
 
 
+def test_a_search_word_with_more_pages_than_any_collector_reads(spark, scratch):
+    """600 result pages of one search word, made up for the test, with two items on every page."""
+    body = json.dumps({"links": {"next": "/next"}, "data": [{"id": 1}, {"id": 2}]})
+    ending = json.dumps({"links": {"next": None}, "data": [{"id": 1}]})
+    rows = [page(n, "wanted", "list", body, page_no=n) for n in range(1, 601)]
+    rows += [page(1000 + n, "wanted", "list", ending if n == 7 else body, keyword="BI", page_no=n) for n in range(1, 601)]
+    spark.createDataFrame(rows, PAGE_SCHEMA).write.parquet(f"{scratch}/landed_pages.parquet")
+    spark.createDataFrame(rule_rows(), RULE_SCHEMA).write.parquet(f"{scratch}/rule_terms.parquet")
+    found = by(collect.bound_pages(spark, scratch), "keyword")
+    assert (found["데이터"]["pages_read"], found["데이터"]["items_read"]) == (250, 500)
+    assert (found["BI"]["pages_read"], found["BI"]["items_read"]) == (7, 13)
+
+
 def test_curate_from_payloads(spark, folder):
     rows = by(collect.curate_from_payloads(spark, folder), "url")
     assert "https://www.wdjobs.example/wd/3" not in rows  # no skills on a board with descriptions
