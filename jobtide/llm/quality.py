@@ -1,10 +1,9 @@
 """Document quality: rules on a text's own words, and lines that a host repeats everywhere.
 
-A line that many documents of one host share, each time between other lines, is
-boilerplate: menus, notices, footers. Such lines are taken out, and a document
-of which too little remains is rejected. Lines are compared by a hash of their
-normalised text. Copies of a document don't make its lines boilerplate, because
-there they stand between the same neighbours every time.
+A line that many documents of one host share is boilerplate: menus, notices,
+footers. Such lines are taken out, and a document of which too little remains is
+rejected. Lines are compared by a hash of their normalised text. Copies of a
+document count as one, so they don't make its lines boilerplate.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ SPACE_CHARACTERS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 LEAST_WORDS = 10
-# Most documents of a host that may share a line in different surroundings.
+# Most different documents of a host that may share a line.
 LINE_LIMIT = 20
 # Of a document's words, the share that must remain without boilerplate.
 LEAST_REST = 0.2
@@ -60,13 +59,16 @@ def repeated_words(words: Column) -> Column:
     return _let(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
 
+def _words(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(SPACE_CHARACTERS))
+    return F.when(trimmed != "", F.split(trimmed, SPACES)).otherwise(F.array().cast("array<string>"))
+
+
 def text_rules(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """``documents`` with the measures of each whole text and ``base_failed``; a null text has no words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    trimmed = F.btrim(text, F.lit(SPACE_CHARACTERS))
-    words = F.when(trimmed != "", F.split(trimmed, SPACES)).otherwise(F.array().cast("array<string>"))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARACTERS)) != "")
-    measured = documents.withColumns({"_words": words, "_lines": lines}).withColumns(
+    measured = documents.withColumns({"_words": _words(text), "_lines": lines}).withColumns(
         {
             "n_words": F.size("_words").cast("long"),
             "word_chars": _count_outside(text, SPACE_CHARACTERS).cast("long"),
@@ -79,39 +81,46 @@ def text_rules(documents: DataFrame, text_col: str = "text") -> DataFrame:
     return measured.withColumn("base_failed", failed).drop("_words", "_lines")
 
 
-def _lines(text: Column) -> Column:
-    """(hash, words, setting) of every line with a word; the setting stands for the lines around it."""
+def _line_keys(text: Column, host: Column) -> Column:
+    """A hash of host and normalised text for every line, null for lines without a word."""
     single = F.regexp_replace(F.lower(text), " *[\\x09\\x0B-\\x0D][\\x20\\x09\\x0B-\\x0D]*|  +", " ")
-    normal = F.filter(F.transform(F.split(single, "\n"), lambda x: F.trim(x)), lambda x: x != "")
-    hashed = F.transform(normal, lambda x: F.struct(F.xxhash64(x).alias("line"), (F.length(x) - _count_outside(x, " ") + 1).alias("words")))
-    around = lambda rows: F.transform(
-        rows,
-        lambda r, i: F.struct(
-            r["line"].alias("line"), r["words"].alias("words"), F.xxhash64(F.get(rows, i - 1)["line"], F.get(rows, i + 1)["line"]).alias("setting")
-        ),
-    )
-    return _let(hashed, around)
+    return F.transform(F.split(single, "\n"), lambda x: F.when(F.trim(x) != "", F.xxhash64(host, F.trim(x))))
+
+
+def shared_lines(pages: DataFrame, line_limit: int) -> DataFrame:
+    """(page, boilerplate): the keys of the lines of each page that more than ``line_limit`` pages of its host hold.
+
+    ``pages`` has the columns page, host and text; rows of one page are copies and count once.
+    """
+    keys = F.array_compact(F.array_distinct(_line_keys(F.col("text"), F.col("host"))))
+    single = stored(pages.select("page", keys.alias("lines")).where(F.size("lines") > 0).dropDuplicates(["page"]), "page-lines")
+    held = single.select("page", F.explode("lines").alias("line"))
+    common = held.groupBy("line").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") > line_limit).select("line")
+    return held.join(common, "line").groupBy("page").agg(F.collect_list("line").alias("boilerplate"))
+
+
+def _without(text: Column, host: Column, boilerplate: Column) -> Column:
+    """``text`` without the lines whose keys are listed; as it is where the list is null."""
+    rest = lambda keys: F.filter(F.split(text, "\n"), lambda _, i: ~F.coalesce(F.array_contains(boilerplate, F.get(keys, i)), F.lit(False)))
+    return F.when(boilerplate.isNull(), text).otherwise(F.array_join(_let(_line_keys(text, host), rest), "\n"))
 
 
-def assess(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", line_limit: int = LINE_LIMIT) -> DataFrame:
-    """One row per document: the measures, ``base_failed``, ``boilerplate_words`` and ``kept``.
+def assess(documents: DataFrame, text_col: str = "text", host_col: str = "source", line_limit: int = LINE_LIMIT) -> DataFrame:
+    """``documents`` with each text's measures, ``base_failed``, ``boilerplate_words`` and ``kept``, and the text without boilerplate.
 
-    Documents without a host count as one host. Rows are told apart by their id;
-    rows that repeat an id are measured each, and lose the boilerplate of all of them.
+    The measures are those of the whole text. Documents without a host count as one
+    host. Columns of these names are replaced.
     """
-    slim = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"), F.col(text_col).alias("text"))
-    measured = stored(text_rules(slim).withColumn("lines", _lines(F.coalesce("text", F.lit("")))).drop("text"), "quality-measures")
-    # A line counts once for each document.
-    single = measured.select("host", F.explode(F.array_distinct(F.transform("lines", lambda r: F.struct(r["line"].alias("line"), r["setting"].alias("setting"))))).alias("l"))
-    settings = single.groupBy("host", "l").agg(F.count(F.lit(1)).alias("documents")).select("host", "l.line", "documents")
-    common = settings.groupBy("host", "line").agg(F.count(F.lit(1)).alias("settings"), F.sum("documents").alias("documents"))
-    common = common.where((F.col("settings") > line_limit) & (2 * F.col("settings") > F.col("documents"))).select("host", "line")
-    found = measured.select("id", "host", F.explode("lines").alias("l")).select("id", "host", "l.line", "l.words").join(common, ["host", "line"])
-    lost = found.groupBy("id").agg(F.sum("words").alias("boilerplate_words"))
-    rest = F.col("n_words") - F.col("boilerplate_words")
-    depleted = (F.col("boilerplate_words") > 0) & ((rest < LEAST_WORDS) | (rest < LEAST_REST * F.col("n_words")))
-    joined = measured.drop("lines", "host").join(lost, "id", "left").withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
-    return joined.withColumn("kept", ~F.col("base_failed") & ~depleted).withColumnRenamed("id", id_col)
+    host, text = F.coalesce(F.col(host_col), F.lit("")), F.col(text_col)
+    page = F.xxhash64(host, text)
+    found = stored(shared_lines(documents.where(text.isNotNull()).select(page.alias("page"), host.alias("host"), text.alias("text")), line_limit), "boilerplate")
+    marked = text_rules(documents, text_col).withColumn("_page", page).join(found.select(F.col("page").alias("_page"), F.col("boilerplate").alias("_boilerplate")), "_page", "left")
+    cleaned = marked.withColumn(text_col, _without(text, host, F.col("_boilerplate")))
+    rest = F.when(F.col("_boilerplate").isNull(), F.col("n_words")).otherwise(F.size(_words(text)))
+    judged = cleaned.withColumn("boilerplate_words", (F.col("n_words") - rest).cast("long"))
+    left = F.col("n_words") - F.col("boilerplate_words")
+    depleted = (F.col("boilerplate_words") > 0) & ((left < LEAST_WORDS) | (left < LEAST_REST * F.col("n_words")))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("_page", "_boilerplate")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

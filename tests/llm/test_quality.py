@@ -44,3 +44,18 @@ def test_measures_and_boilerplate(spark):
     assert not any(got[i].kept for i in thin)
     assert all(got[i].kept for i in [*range(9, 49), *copies])
     assert assess(docs.limit(0)).collect() == []
+
+
+def test_boilerplate_is_what_many_documents_share(spark):
+    rng = random.Random(3)
+    say = lambda n: " ".join("".join(rng.choices("abcde", k=7)) for _ in range(n))
+    menu = "\n".join(f"menu entry {n} {say(3)}" for n in range(10))
+    footer, refrain = say(8), say(6)
+    rows = [(menu + "\n" + say(30), "menus", 60) for _ in range(30)] + [(menu + "\n" + say(9), "menus", 60) for _ in range(3)]
+    rows += [row for _ in range(25) for row in [(say(30) + "\n" + footer, "copied", 8)] * 3]
+    rows += [("\n".join(f"{say(40)}\n{refrain}" for _ in range(30)), "single", 0)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string, lost int").repartition(3)
+    got = {r.doc_id: r for r in assess(docs).collect()}
+    assert len(got) == len(rows)
+    assert all(r.boilerplate_words == r.lost for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == {30, 31, 32}
