@@ -124,6 +124,6 @@ def assess(documents: DataFrame, text_col: str = "text", host_col: str = "source
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
+    """Quality measures and verdict of every document, and its text without boilerplate."""
     found = assess(read_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate_words")
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "boilerplate_words", "text")

@@ -25,3 +25,14 @@ def test_stages_take_effect(spark, scratch):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = [int.from_bytes(p.ids[n : n + 4], "little") for p in pieces if p.doc_id == 125 for n in range(0, len(p.ids), 4)]
     assert plain.decode(ids[:-1]) == texts[125].replace("jo@mail.example", "<EMAIL>")
+
+
+def test_repeated_lines_are_taken_out(spark, scratch):
+    rng = random.Random(5)
+    say = lambda n: " ".join("".join(rng.choices("abcdeinorst", k=6)) for _ in range(n))
+    bodies = [say(40) for _ in range(30)]
+    docs = [(i, f"Home | News\n{body}\nAll rights reserved", "en", "site", len(body) + 32) for i, body in enumerate(bodies)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_poor(spark, table, scratch)
+    assert kept.columns == table.columns
+    assert {(r.doc_id, r.text, r.n_chars) for r in kept.collect()} == {(i, body, len(body)) for i, body in enumerate(bodies)}
