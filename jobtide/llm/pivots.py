@@ -14,6 +14,7 @@ hang together.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -26,8 +27,12 @@ from ..operators.graph import linked_components
 from ..session import stored
 from ..sources.tables import read_table
 
-# Reference vectors; the only sample that the index is fitted on.
+# Reference vectors.
 PIVOTS = 128
+# Vectors looked at for each pivot; the only sample that the index is fitted on.
+SAMPLED = 16
+# Least angle between pivots, in angles at which vectors still link.
+APART = 3
 # Nearest pivots that describe a vector.
 NEAREST = 4
 # Most members of a tile.
@@ -42,14 +47,27 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def fit_pivots(classes: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """Up to ``count`` vectors of each length, picked by a hash of their id, as unit rows."""
+def fit_pivots(classes: DataFrame, count: int, threshold: float) -> dict[int, np.ndarray]:
+    """``count`` unit rows for each length of vectors, which lie well apart.
+
+    They are taken from vectors picked by a hash of their id, leaving out any that
+    is close to one already taken: several pivots inside one family would be
+    almost equally near to all its members, which would then see different ones.
+    Where too few vectors lie apart, random directions fill up.
+    """
     ranked = classes.select(F.size("vector").alias("dims"), "vector", F.xxhash64("rep").alias("pick"))
     lengths = [r["dims"] for r in ranked.select("dims").distinct().collect()]
-    return {
-        dims: _unit(np.array([r["vector"] for r in ranked.where(F.col("dims") == dims).orderBy("pick").limit(count).collect()]))
-        for dims in lengths
-    }
+    apart = math.cos(min(APART * math.acos(min(threshold, 1.0)), math.pi / 3))
+    pivots = {}
+    for dims in lengths:
+        picked = _unit(np.array([r["vector"] for r in ranked.where(F.col("dims") == dims).orderBy("pick").limit(SAMPLED * count).collect()]))
+        taken = np.empty((0, dims))
+        for row in picked:
+            if len(taken) < count and (taken @ row < apart).all():
+                taken = np.vstack([taken, row])
+        random = np.random.default_rng(dims).normal(size=(count - len(taken), dims))
+        pivots[dims] = np.vstack([taken, _unit(random)]) if len(random) else taken
+    return pivots
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -163,7 +181,7 @@ def near_duplicate_vectors(
         .select("label", F.col("first.id").alias("rep"), "copies", F.col("first.vector").alias("vector"), "same"),
         "vector-classes",
     )
-    described = _describe(classes.drop("same"), fit_pivots(classes, pivots), NEAREST)
+    described = _describe(classes.drop("same"), fit_pivots(classes, pivots, threshold), NEAREST)
     found = stored(_links(described, threshold, tile), "vector-links")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     components = linked_components(found.select("rep", "hub").where("rep <> hub").distinct(), "hub", "rep")

@@ -48,5 +48,17 @@ def test_links_equal_brute_force(spark):
         assert got[506] == got[507] == (0, 506) or got[507] == (1, 506)
 
 
+def test_links_inside_a_large_family(spark):
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=64)
+    for noise, others in ((0.03, 600), (0.1, 600), (0.14, 600), (0.1, 0)):
+        family = centre + rng.normal(size=(300, 64)) * noise
+        rows = [(n, [float(x) for x in v], 1, "x") for n, v in enumerate(np.vstack([family, rng.normal(size=(others, 64))]))]
+        got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), 0.98).collect()
+        want = brute_force(rows, 0.98)
+        assert all(r.n_links <= want[r.vec_id][0] for r in got)
+        assert sum(r.n_links for r in got) >= 0.97 * sum(n for n, _ in want.values()) > 0
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA), 0.98).collect() == []
