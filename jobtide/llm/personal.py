@@ -41,11 +41,12 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 # Looser forms, judged by the labelers.
 CANDIDATES = {
-    "phone": "(?<![0-9A-Za-z+(.-])[(]?[0-9]{2,4}[)]?(?:[ ./-]{1,2}[0-9]{2,4}){2,4}(?![0-9A-Za-z])",
+    # Groups of four as on cards stay whole; else 7 to 15 digits, with or without separators.
+    "phone": "(?<![0-9A-Za-z+])(?<![0-9][.-])(?:[0-9]{4}(?:[ -]?[0-9]{4}){3}|(?:[(](?=[0-9]{1,5}[)]))?[0-9](?:[ ()./-]{0,3}[0-9]){6,14})(?![0-9A-Za-z])",
     "email": "(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64} ?[(\\[]at[)\\]] ?[a-z0-9-]{1,63}(?: ?(?:[(\\[]dot[)\\]]|\\.) ?[a-z0-9-]{1,63}){1,4}",
     "id": "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
-CANDIDATE_NEEDED = {"phone": "[0-9]{2}[) ./-]{1,3}[0-9]{2}", "email": "(?i)[(\\[]at[)\\]]", "id": "[0-9]-[0-9]{2}-[0-9]"}
+CANDIDATE_NEEDED = {"phone": "[0-9](?:[ ()./-]{0,3}[0-9]){6}", "email": "(?i)[(\\[]at[)\\]]", "id": "[0-9]-[0-9]{2}-[0-9]"}
 # Words before a span that speak for or against personal data.
 CUES = "(?i)\\b(?:phone|tel|telephone|telefon|call|mobile|cell|fax|contact|mail|email|reach|ssn|passport|appelez|llame|anrufen)\\b"
 OTHER_CUES = "(?i)\\b(?:order|invoice|version|isbn|issn|total|price|sum|date|page|section|table|score|model|serial|part)\\b"
@@ -55,7 +56,7 @@ NEAR = 40
 
 SPAN = "struct<start:int,end:int,value:string>"
 LABELERS = ("form", "gazetteer", "context")
-FEATURES = ("digits", "separators", "cue", "other_cue", "name", "unit", "dated", "is_email", "is_id")
+FEATURES = ("digits", "separators", "cue", "other_cue", "name", "unit", "dated", "trunk", "is_email", "is_id")
 
 
 def _matches(text: Column, pattern: str, needed: str) -> Column:
@@ -110,13 +111,15 @@ def _judged(text: Column, kind: str) -> Column:
         after = F.substring(text, span["end"] + 1, F.lit(8))
         flags = {
             "cue": before.rlike(CUES), "other_cue": before.rlike(OTHER_CUES), "name": before.rlike(NAMES), "unit": after.rlike(UNITS),
-            "dated": value.rlike("^(?:19|20)[0-9]{2}\\D|\\D(?:19|20)[0-9]{2}$"), "is_email": F.lit(kind == "email"), "is_id": F.lit(kind == "id"),
+            "dated": value.rlike("^(?:19|20)[0-9]{2}\\D|\\D(?:19|20)[0-9]{2}$"), "trunk": value.rlike("^[(]?0"), "is_email": F.lit(kind == "email"), "is_id": F.lit(kind == "id"),
         }
-        shaped = F.lit(True) if kind != "phone" else digits.between(9, 12)
+        # Short numbers, and plain runs without the 0 of national calls, may be anything.
+        shaped = F.lit(True) if kind != "phone" else digits.between(9, 12) & (flags["trunk"] | value.rlike("[^0-9]"))
+        misshaped = F.lit(False) if kind != "phone" else digits > 12
         vote = lambda yes, no: F.when(no, -1).when(yes, 1).otherwise(0)
         return F.struct(
             F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-            vote(shaped, flags["dated"] | ~shaped).alias("form"),
+            vote(shaped, flags["dated"] | misshaped).alias("form"),
             vote(flags["name"], flags["unit"]).alias("gazetteer"),
             vote(flags["cue"], flags["other_cue"]).alias("context"),
             digits.cast("double").alias("digits"),

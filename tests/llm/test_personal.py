@@ -58,6 +58,20 @@ def test_learned_spans_and_masking(spark):
     assert got[120][1].endswith("or <EMAIL>, <PHONE>")
 
 
+def test_national_numbers_in_any_grouping(spark):
+    rng = random.Random(2)
+    forms = ["030 ########", "0171 #######", "06########", "(030) ########", "01 ## ## ## ##"]
+    fill = lambda form: re.sub("#", lambda _: str(rng.randint(1, 9)), form)
+    texts = [f"Tel. {fill(form)}, ask for Anna" for form in forms for _ in range(12)]
+    other = [fill(f"{what} ######### of the list") for what in ("order", "invoice", "serial") for _ in range(20)]
+    other += ["number 1234 5678 9012 3456", "version 2024-01-15 10:30"]
+    docs = spark.createDataFrame(list(enumerate(texts + other)), "doc_id long, text string")
+    found = find_personal_data(docs)
+    got = {r.doc_id: r.out for r in found.select("doc_id", masked(F.col("text"), all_spans(F.col("more"))).alias("out")).collect()}
+    assert [got[i] for i in range(len(texts))] == ["Tel. <PHONE>, ask for Anna"] * len(texts)
+    assert [got[len(texts) + i] for i in range(len(other))] == other
+
+
 def test_reliable_labelers_outweigh_a_random_one():
     counts = {(1, 1, 1): 40, (1, 1, -1): 40, (-1, -1, 1): 40, (-1, -1, -1): 40}
     chance = labeler_posteriors(counts)
