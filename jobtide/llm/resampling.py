@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,53 +34,84 @@ LEAST_WORDS = 20
 PERCENT = 10
 # Limits whose counts one pass over the scores takes.
 LIMITS = 31
-# Bytes of a text split into words at a time.
-CHUNK = 1 << 22
+# Bytes of text, and features, that a task hashes at a time.
+BATCH_BYTES = 1 << 22
+BATCH_FEATURES = 1 << 16
+# Features above this many bytes are hashed one by one.
+LONG_FEATURE = 64
 # A to Z in lower case, digits, a to z and all bytes from 128 on make words; the rest parts them.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def _words(text: bytes | None) -> Iterator[list[bytes]]:
-    """A text's words, in lists that are bounded for texts of any length."""
-    data = (text or b"").translate(LETTERS)
-    start = 0
-    while start < len(data):
-        end = len(data)
-        if end - start > CHUNK:
-            # The last gap inside the chunk, or else the first one after it.
-            end = data.rfind(b" ", start, start + CHUNK)
-            end = end if end >= start else data.find(b" ", start + CHUNK)
-            end = end + 1 or len(data)
-        yield data[start:end].split()
-        start = end
-
-
-def features(text: bytes | None, longest_run: int = LONGEST_RUN) -> tuple[Counter, int]:
-    """How often each run of 1 to ``longest_run`` words occurs in a text, and its number of words."""
-    counts, total, before = Counter(), 0, []
-    for words in _words(text):
-        counts.update(words)
-        total += len(words)
-        if longest_run > 1:
-            known, joined = len(before), before + words
-            for width in range(2, longest_run + 1):
-                first = max(0, known - width + 1)
-                counts.update(map(b" ".join, zip(*(joined[first + n :] for n in range(width)))))
-            before = joined[-(longest_run - 1) :]
-    return counts, total
+def _checksum_steps() -> np.ndarray:
+    """What each byte does to a CRC-32."""
+    steps = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        steps = np.where(steps & 1, steps >> 1 ^ np.uint32(0xEDB88320), steps >> 1)
+    return steps
+
+
+STEPS = _checksum_steps()
+
+
+def checksums(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """CRC-32 of each span of ``letters``; all spans advance together, byte by byte."""
+    out = np.empty(len(starts), np.uint32)
+    for at in range(0, len(starts), BATCH_FEATURES):
+        sizes = ends[at : at + BATCH_FEATURES] - starts[at : at + BATCH_FEATURES]
+        order = np.argsort(-sizes, kind="stable")
+        first, sizes = starts[at : at + BATCH_FEATURES][order], sizes[order]
+        long = int(np.searchsorted(-sizes, -LONG_FEATURE))
+        sums = np.full(len(order), 0xFFFFFFFF, np.uint32)
+        for n in range(int(sizes[long]) if long < len(sizes) else 0):
+            # Spans that have a byte here, the longest ones first.
+            here = slice(long, int(np.searchsorted(-sizes, -n)))
+            sums[here] = STEPS[(sums[here] ^ letters[first[here] + n]) & 255] ^ (sums[here] >> 8)
+        sums ^= np.uint32(0xFFFFFFFF)
+        sums[:long] = [zlib.crc32(letters[a : a + n]) for a, n in zip(first[:long], sizes[:long])]
+        out[at + order] = sums
+    return out
+
+
+def features(texts: list[bytes], buckets: int = BUCKETS, longest_run: int = LONGEST_RUN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bucket and text of every run of 1 to ``longest_run`` words, by text, and the number of words of each text."""
+    letters = np.frombuffer(b" ".join(texts).translate(LETTERS), np.uint8)
+    blank = letters == 32
+    limits = np.cumsum([len(t) + 1 for t in texts])
+    edges = lambda gaps: np.flatnonzero(np.diff(gaps, prepend=True, append=True))
+    counts = np.diff(np.searchsorted(edges(blank)[::2], limits), prepend=0)
+    if longest_run > 1:
+        # One space between words.
+        kept = ~blank
+        kept[1:] |= ~blank[:-1]
+        letters, blank = letters[kept], blank[kept]
+    bounds = edges(blank)
+    starts, ends, owner = bounds[::2], bounds[1::2], np.repeat(np.arange(len(texts)), counts)
+    found, owners = [], []
+    for width in range(1, longest_run + 1):
+        runs = max(0, len(starts) - width + 1)
+        inside = owner[:runs] == owner[len(owner) - runs :]
+        found.append(checksums(letters, starts[:runs][inside], ends[len(ends) - runs :][inside]) % buckets)
+        owners.append(owner[:runs][inside])
+    order = np.argsort(np.concatenate(owners), kind="stable")
+    return np.concatenate(found)[order].astype(np.int64), np.concatenate(owners)[order], counts
+
+
+def _batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of about ``BATCH_BYTES`` bytes of text each; null texts become empty."""
+    for frame in frames:
+        frame["text"] = [text or b"" for text in frame["text"]]
+        for _, rows in frame.groupby(frame["text"].str.len().cumsum() // BATCH_BYTES, sort=False):
+            yield rows
 
 
 def bucket_counts(texts: DataFrame, text_col: str = "text", buckets: int = BUCKETS, longest_run: int = LONGEST_RUN) -> np.ndarray:
     """Features of all texts in each bucket. Every task adds up its own; only these sums are shuffled."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros(buckets, np.int64)
-        for batch in batches:
-            together = Counter()
-            for text in batch["text"]:
-                together.update(features(text, longest_run)[0])
-            at = np.fromiter((zlib.crc32(f) % buckets for f in together), np.int64, len(together))
-            np.add.at(sums, at, np.fromiter(together.values(), np.int64, len(together)))
+        for rows in _batches(frames):
+            sums += np.bincount(features(list(rows["text"]), buckets, longest_run)[0], minlength=buckets)
         seen = np.flatnonzero(sums)
         yield pd.DataFrame({"bucket": seen, "n": sums[seen]})
 
@@ -111,15 +141,12 @@ def scored(documents: DataFrame, gains: np.ndarray, id_col: str = "doc_id", text
     """(id, n_words, n_features, weight, score) of every row."""
     buckets = len(gains)
 
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gain = gains.tolist()
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                counts, words = features(text, longest_run)
-                rows.append((words, counts.total(), sum(n * gain[zlib.crc32(f) % buckets] for f, n in counts.items())))
-            made = pd.DataFrame(rows, columns=["n_words", "n_features", "weight"])
-            yield pd.concat([batch[["id"]].astype({"id": "Int64"}), made], axis=1)
+    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _batches(frames):
+            found, owner, words = features(list(rows["text"]), buckets, longest_run)
+            ends = np.searchsorted(owner, np.arange(len(rows) + 1))
+            sums = np.concatenate([[0], np.cumsum(gains[found])])[ends]
+            yield pd.DataFrame({"id": rows["id"].astype("Int64"), "n_words": words, "n_features": np.diff(ends), "weight": np.diff(sums)})
 
     slim = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     weighed = slim.mapInPandas(weigh, "id long, n_words long, n_features long, weight long")

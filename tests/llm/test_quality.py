@@ -59,3 +59,29 @@ def test_boilerplate_is_what_many_documents_share(spark):
     assert len(got) == len(rows)
     assert all(r.boilerplate_words == r.lost for r in got.values())
     assert {i for i, r in got.items() if not r.kept} == {30, 31, 32}
+
+
+def test_near_copies_count_as_one_document(spark):
+    rng = random.Random(4)
+    say = lambda n: ["".join(rng.choices("abcde", k=7)) for _ in range(n)]
+    article, footer = [say(30) for _ in range(8)], " ".join(say(8))
+    rows = []
+    for copies, host in ((25, "small"), (400, "large")):
+        for i in range(copies):
+            lines = [list(line) for line in article]
+            lines[i % 8][i % 30] = f"edit{i}"
+            rows.append(("\n".join(map(" ".join, lines)), host))
+    rows += [(" ".join(say(30)) + "\n" + footer, "small") for _ in range(40)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string").repartition(3)
+    got = {r.doc_id: r for r in assess(docs).collect()}
+    assert all(got[i].kept and got[i].text == text for i, (text, _) in enumerate(rows[:425]))
+    assert all(r.kept and r.boilerplate_words == 8 for i, r in got.items() if i >= 425)
+
+
+def test_limit_grows_with_the_host(spark):
+    rng = random.Random(5)
+    say = lambda n: " ".join("".join(rng.choices("abcde", k=7)) for _ in range(n))
+    rows = [(i, say(15) + "\n" + ("rare line" if i < 30 else "common line"), "h") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    lost = {r.doc_id: r.boilerplate_words for r in assess(docs, host_share=0.2).collect()}
+    assert lost == {i: 0 if i < 30 else 2 for i in range(200)}

@@ -7,8 +7,10 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+
 from jobtide.llm import resampling
-from jobtide.llm.resampling import cutoff, features, resample
+from jobtide.llm.resampling import checksums, cutoff, resample
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -59,8 +61,10 @@ def test_ties_go_to_the_smaller_id(spark):
     assert cutoff(scores, "score", 100) == (10, 0)
 
 
-def test_long_texts_are_split_between_words(monkeypatch):
-    text = ("Abc dé, f " * 50 + "x" * 90 + " y").encode()
-    whole = [features(text, n) for n in (1, 2, 4)]
-    monkeypatch.setattr(resampling, "CHUNK", 16)
-    assert [features(text, n) for n in (1, 2, 4)] == whole
+def test_checksums_of_spans(monkeypatch):
+    monkeypatch.setattr(resampling, "BATCH_FEATURES", 7)
+    rng = np.random.default_rng(1)
+    data = rng.integers(0, 256, 2_000).astype(np.uint8)
+    starts = rng.integers(0, 1_800, 60)
+    ends = starts + rng.choice([0, 1, 5, 64, 65, 200], 60)
+    assert checksums(data, starts, ends).tolist() == [zlib.crc32(data[a:b]) for a, b in zip(starts, ends)]
