@@ -18,6 +18,7 @@ from ..functions import enrich
 from ..functions.rules import RuleBook
 from ..operators import dedup
 from ..sources import boards, payloads
+from ..sources.cards import register_posting_cards
 from . import curate as cur
 
 # Page caps of the collectors per search word (wanted stops by item count instead).
@@ -393,6 +394,18 @@ def canonical_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.unionByName(sar).unionByName(jk)
 
 
+CARDS = """
+    SELECT DISTINCT p.page_id, c.position, p.source, p.run_date, p.keyword, c.url, c.title, c.company
+    FROM (SELECT * FROM {pages} WHERE kind = 'list') p, LATERAL posting_cards(p.source, p.status, p.body) c
+"""
+
+
+def listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every posting card that landed result pages show, before any filter, by a table function that SQL can call."""
+    register_posting_cards(spark)
+    return spark.sql(CARDS, pages=_pages(spark, tables_dir))
+
+
 def attach_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each wanted or jobkorea listing with the page id of its detail fetch (null if none)."""
     pages = _pages(spark, tables_dir)
