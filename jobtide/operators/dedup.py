@@ -47,3 +47,14 @@ def dedup_by_company_title(postings: DataFrame, order: Sequence[str] = POSTING_O
 def dedup_cascade(postings: DataFrame, order: Sequence[str] = POSTING_ORDER) -> DataFrame:
     """URL pass, then company-title pass over its survivors (sequential, not transitive)."""
     return dedup_by_company_title(dedup_by_url(postings, order), order)
+
+
+def distinct_postings(postings: DataFrame, order: Sequence[str] = POSTING_ORDER) -> DataFrame:
+    """What ``dedup_cascade`` keeps, found without moving long texts.
+
+    The winners are chosen on their keys alone and then fetch their rows by
+    ``export_row``, which copies of a line share; so each text moves once at most.
+    """
+    keys = postings.select("run_date", "url", "company", "title", *order)
+    kept = dedup_cascade(keys, order).select("run_date", "export_row")
+    return postings.join(kept, ["run_date", "export_row"], "left_semi").dropDuplicates(["run_date", "export_row"])

@@ -69,7 +69,7 @@ def enrich_postings(postings: DataFrame, book: RuleBook) -> DataFrame:
 
 def curate(conformed: DataFrame, book: RuleBook) -> DataFrame:
     """Curated snapshot rows (run_date + 13 text columns) of every run in ``conformed``."""
-    kept = dedup.dedup_cascade(conformed)
+    kept = dedup.distinct_postings(conformed)
     return enrich_postings(kept, book).select(*SNAPSHOT_COLUMNS)
 
 

@@ -32,7 +32,7 @@ def conform_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's postings after the URL pass and the company-title pass."""
-    return dedup.dedup_cascade(cur.conformed_exports(spark, tables_dir, distinct=False)).select(*CONFORMED_COLUMNS)
+    return dedup.distinct_postings(cur.conformed_exports(spark, tables_dir, distinct=False)).select(*CONFORMED_COLUMNS)
 
 
 def keep_first_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,15 +211,19 @@ def publish_daily_run(
     if later is not None:
         _publish_changes(spark, tables_dir, wh, later, stored(published.where(F.col("run_date") == F.lit(later)), "snapshot"), book)
     publish_serving(wh)
-    log = wh.read_table("run_log")
-    if log is None:
-        log = read_table(spark, tables_dir, "run_log").withColumn("logged_run", F.lit(None).cast("date"))
-    stats = cur.run_stats(cur.export_lines(spark, tables_dir, day)).withColumn("logged_run", F.lit(day))
-    wh.write_table("run_log", log.where(~F.col("logged_run").eqNullSafe(F.lit(day))).unionByName(stats))
+    run = cur.run_stats(cur.export_lines(spark, tables_dir, day)).withColumn("run_date", F.lit(day))
+    wh.write_runs("run_log", run, keys=[day])
     counts = snap.agg(F.count(F.lit(1)).alias("n"), F.count_if(enrich.is_active(F.col("deadline"), F.col("run_date"))).alias("a")).first()
     return {"snapshot": counts.n, "active": counts.a, "expired": counts.n - counts.a}
 
 
+def published_run_log(spark: SparkSession, tables_dir: str, warehouse_dir: str) -> DataFrame:
+    """The earlier run log rows and one row per published run; publishing a run adds a file and rewrites none."""
+    runs = warehouse.Warehouse(spark, warehouse_dir).read_runs("run_log")
+    earlier = read_table(spark, tables_dir, "run_log")
+    return earlier if runs is None else earlier.unionByName(runs.drop("run_date"))
+
+
 def _publish_changes(spark: SparkSession, tables_dir: str, wh: warehouse.Warehouse, day, snap: DataFrame, book: RuleBook) -> None:
     """New postings and history row of one run against the snapshot before it."""
     before = previous_run_urls(spark, tables_dir, day, book)

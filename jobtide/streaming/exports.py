@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.rules import RuleBook
-from ..operators import snapshots
 from ..plans import curate as cur
+from ..session import stored
 from ..sources.exports import conform
 from ..sources.tables import path_exists
 from ..sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def start_dedup_exports(lines: DataFrame, clean_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each export line once to a clean Parquet table, whenever its copies land.
 
-    A batch is compared with the clean lines of the run dates it touches only.
+    The table is partitioned by run date, and a batch reads only the run dates it touches.
     """
     spark = lines.sparkSession
 
@@ -53,7 +53,7 @@ def start_dedup_exports(lines: DataFrame, clean_dir: str, checkpoint: str, avail
             touched = [r.run_date for r in batch.select("run_date").distinct().collect()]
             known = spark.read.schema(batch.schema).parquet(clean_dir).where(F.col("run_date").isin(touched))
             fresh = fresh.join(known.select("export_row"), "export_row", "left_anti").select(batch.columns)
-        fresh.write.mode("append").parquet(clean_dir)
+        fresh.write.mode("append").partitionBy("run_date").parquet(clean_dir)
 
     return _run(lines.writeStream.foreachBatch(append), checkpoint, available_now)
 
@@ -104,37 +104,32 @@ class IncrementalCuration:
         # A replayed batch appends its lines again; identical copies collapse in curation.
         self.wh.append_log("lines", batch)
         lines = self.wh.read_log("lines").where(F.col("run_date").isin(touched))
-        curated = cur.curate(conform(lines, distinct=False), self.book)
+        curated = stored(cur.curate(conform(lines, distinct=False), self.book), "curated-runs")
         self.wh.write_runs("snapshots", curated, keys=touched)
-        all_snaps = self.wh.read_runs("snapshots")
-        targets = self._with_successors(all_snaps, touched)
-        flagged = flag_dates(all_snaps, self.prior, targets)
+        # One row per run date, so that no batch looks through all snapshots for them.
+        self.wh.write_runs("run_sizes", curated.groupBy("run_date").agg(F.count(F.lit(1)).alias("postings")), keys=touched, partition=False)
+        dates = sorted(r.run_date for r in self.wh.read_runs("run_sizes").select("run_date").collect())
+        before = dict(zip(dates[1:], dates))
+        targets = sorted(set(touched) | {d for d, previous in before.items() if previous in touched})
+        flagged = flag_dates(self.wh.read_runs("snapshots"), self.prior, {d: before.get(d) for d in targets if d in dates})
+        flagged = stored(flagged, "flagged-runs")
         self.wh.write_runs("flagged", flagged, keys=targets)
         alerts = flagged.where("is_new").select("run_date", "url", "source", "company", "title", "deadline")
         self.wh.write_runs("alerts", alerts, keys=targets)
 
-    def _with_successors(self, snaps: DataFrame, touched: list[dt.date]) -> list[dt.date]:
-        """The touched run dates plus the run date that follows each of them."""
-        links = snapshots.run_links(snaps)
-        nexts = links.where(F.col("prev_date").isin(touched)).select("run_date").collect()
-        return sorted(set(touched) | {r.run_date for r in nexts})
 
+def flag_dates(snaps: DataFrame, prior: DataFrame, links: dict[dt.date, dt.date | None]) -> DataFrame:
+    """``is_new`` of the run dates in ``links``, each against the run date before it, or the prior snapshot if that is None.
 
-def flag_dates(all_snaps: DataFrame, prior: DataFrame, targets: list[dt.date]) -> DataFrame:
-    """``is_new`` of the target run dates, each against its previous snapshot."""
-    links = snapshots.run_links(all_snaps).where(F.col("run_date").isin(targets))
-    carried = (
-        all_snaps.select(F.col("run_date").alias("prev_date"), "url")
-        .join(links.where(F.col("prev_date").isNotNull()), "prev_date")
-        .select("run_date", "url")
-    )
-    firsts = links.where(F.col("prev_date").isNull()).select("run_date")
-    seeded = prior.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
-    first_rows = firsts.collect()
-    seen = carried
-    if first_rows:
-        seen = carried.unionByName(seeded.select(F.lit(first_rows[0].run_date).alias("run_date"), "url"))
-    current = all_snaps.where(F.col("run_date").isin(targets))
+    Only the snapshots of these dates are read.
+    """
+    spark = snaps.sparkSession
+    previous = spark.createDataFrame([(p, d) for d, p in links.items() if p], "run_date date, following date")
+    carried = snaps.where(F.col("run_date").isin(*[p for p in links.values() if p])).select("run_date", "url").join(F.broadcast(previous), "run_date")
+    seen = carried.select(F.col("following").alias("run_date"), "url")
+    for first in [d for d, p in links.items() if p is None]:
+        seen = seen.unionByName(prior.select(F.lit(first).alias("run_date"), F.coalesce("url", F.lit("")).alias("url")).distinct())
+    current = snaps.where(F.col("run_date").isin(*links))
     return (
         current.join(seen.withColumn("_seen", F.lit(True)), ["run_date", "url"], "left")
         .select(*current.columns, F.col("_seen").isNull().alias("is_new"))

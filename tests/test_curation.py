@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -122,7 +123,7 @@ def test_publish_daily_run_is_idempotent(spark, scratch):
     assert urls(wh.read_runs("new_postings").where(F.col("run_date") == DAY)) == ["u4", "u6"]
     assert urls(wh.read_table("active_postings")) == ["u1", "u6"]
     assert wh.read_table("active_postings_csv", fmt="csv").count() == 2
-    runs = wh.read_table("run_log")
+    runs = daily.published_run_log(spark, folder, out)
     assert runs.count() == 3 and runs.where("date = '2026-06-12'").first().total == 6
     hist = wh.read_table("job_history")
     assert hist.count() == 2 and hist.where("date = '2026-06-12'").first().closed_jobs == 1
@@ -149,3 +150,12 @@ def test_publishing_in_any_order_gives_the_same_tables(spark, scratch):
         assert got == {day: want[day] for day in set(order)}
         new = {(r.run_date, r.url) for r in wh.read_runs("new_postings").collect()}
         assert new == {(r.run_date, r.url) for r in daily.new_postings(spark, folder).collect() if r.run_date.isoformat() in order}
+
+
+def test_publishing_adds_to_the_run_log(spark, scratch):
+    folder = write_tables(spark, scratch + "/in", two_day_lines(), CASE_PRIOR)
+    files = lambda: {p: p.read_bytes() for p in Path(scratch, "out", "run_log").rglob("*.parquet")}
+    daily.publish_daily_run(spark, folder, scratch + "/out", "2026-06-11")
+    before = files()
+    daily.publish_daily_run(spark, folder, scratch + "/out", "2026-06-12")
+    assert before and before.items() < files().items()

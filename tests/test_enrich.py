@@ -29,10 +29,9 @@ def test_rule_book_reads_table_in_term_order(spark):
     assert loaded.groups("industry_keyword")[0] == ("헬스케어·바이오", ["병원"])
 
 
-def test_rule_book_refuses_oversized_table(spark):
-    table = spark.createDataFrame(rule_rows(), RULE_SCHEMA)
-    with pytest.raises(ValueError):
-        RuleBook.from_table(table, max_terms=3)
+def test_rule_book_takes_a_large_dictionary(spark):
+    terms = [(n, "skill", n, f"skill {n}", None) for n in range(1, 25_001)]
+    assert RuleBook.from_table(spark.createDataFrame(terms, RULE_SCHEMA)).skills == [t[3] for t in terms]
 
 
 def test_matched_terms_are_substrings_in_dictionary_order(spark):
