@@ -54,24 +54,54 @@ NAMES = "\\b(?:Mr|Mrs|Ms|Dr|Anna|Maria|Laura|Julia|Sarah|Emma|John|James|David|M
 UNITS = "(?i)^\\s*(?:eur|usd|gbp|kg|km|mm|cm|ms|px|mb|gb|%|\\$|€|£)"
 NEAR = 40
 
-SPAN = "struct<start:int,end:int,value:string>"
+# Places in code points, and where the span starts in bytes.
+SPAN = "struct<start:int,end:int,at:int,value:string>"
+# Values that ``_running`` adds to one array before it starts the next.
+BLOCK = 64
 LABELERS = ("form", "gazetteer", "context")
 FEATURES = ("digits", "separators", "cue", "other_cue", "name", "unit", "dated", "trunk", "is_email", "is_id")
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``values`` (whole numbers) combined with all before them: running sums or maxima.
+
+    Appending to an array copies it, so results are gathered in short blocks, whose
+    ends are then carried on. Long arrays take time in proportion to their length.
+    """
+    start = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
+
+    def step(done: Column, value: Column) -> Column:
+        return _let(combine(done["last"], value), lambda last: F.struct(last.alias("last"), F.concat(done["all"], F.array(last)).alias("all")))
+
+    def carry(done: Column, block: Column) -> Column:
+        return F.struct(combine(done["last"], block["last"]).alias("last"), F.concat(done["all"], F.array(done["last"])).alias("all"))
+
+    blocks = lambda rows: F.transform(F.sequence(F.lit(1), F.size(rows), F.lit(BLOCK)), lambda n: F.aggregate(F.slice(rows, n, F.lit(BLOCK)), start, step))
+    joined = lambda parts: F.flatten(F.zip_with(parts, F.aggregate(parts, start, carry)["all"], lambda part, before: F.transform(part["all"], lambda x: combine(before, x))))
+    return _let(values, lambda rows: F.when(F.size(rows) > 0, _let(blocks(rows), joined)).otherwise(F.array().cast("array<int>")))
+
+
 def _matches(text: Column, pattern: str, needed: str) -> Column:
-    """Leftmost non-overlapping matches with their places in code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"), found.alias("value"))
-    none = F.array().cast(f"array<{SPAN}>")
+    """Leftmost non-overlapping matches with their places."""
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = lambda size: _running(F.transform(parts, lambda p: size(p["gap"]) + size(p["value"])), lambda a, b: a + b)
+        both = F.struct(ends(F.length).alias("chars"), ends(F.octet_length).alias("bytes"))
 
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(needed), placed).otherwise(none)
+        def span(part: Column, n: Column, end: Column) -> Column:
+            last, value = F.get(end["chars"], n), part["value"]
+            return F.struct((last - F.length(value)).alias("start"), last.alias("end"), (F.get(end["bytes"], n) - F.octet_length(value)).alias("at"), value.alias("value"))
+
+        return _let(both, lambda end: F.transform(parts, lambda part, n: span(part, n, end)))
+
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = _let(found, lambda values: F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)).alias("gap"), values.alias("value")))
+    return F.when(text.rlike(needed), _let(parts, placed)).otherwise(F.array()).cast(f"array<{SPAN}>")
 
 
 def _digits(value: Column) -> Column:
@@ -98,17 +128,43 @@ def fixed_spans(text: Column, kind: str) -> Column:
     return F.filter(_matches(text, PATTERNS[kind], NEEDED[kind]), lambda s: VALID[kind](s["value"]))
 
 
-def _overlaps(spans: Column, start: Column, end: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
+def _apart(candidates: Column, spans: Column) -> Column:
+    """Candidates that overlap none of the spans; both have start and end.
+
+    A candidate overlaps if, of the spans that start before its end, the last to end does
+    so after its start. One sorted walk over all of them tells that.
+    """
+    event = lambda at, n, start, end: F.struct(at.alias("at"), n.alias("n"), start.alias("start"), end.alias("end"))
+    none = F.lit(-1)
+
+    def walked(x: Column) -> Column:
+        latest = _running(F.transform(x["events"], lambda e: e["end"]), lambda a, b: F.greatest(a, b))
+        free = lambda last: F.filter(F.transform(x["events"], lambda e, i: F.when((e["n"] >= 0) & (F.get(last, i) <= e["start"]), e["n"])), lambda n: n.isNotNull())
+        return F.transform(F.array_sort(_let(latest, free)), lambda n: F.get(x["candidates"], n))
+
+    # Of equal places, candidates (by number) come before spans.
+    last = F.lit(1 << 30)
+    events = F.concat(
+        F.transform(candidates, lambda c, n: F.struct(c["end"].alias("at"), n.alias("order"), event(c["end"], n, c["start"], F.lit(0)).alias("e"))),
+        F.transform(spans, lambda s: F.struct(s["start"].alias("at"), last.alias("order"), event(s["start"], none, none, s["end"]).alias("e"))),
+    )
+    ordered = F.transform(F.sort_array(events), lambda x: x["e"])
+    return F.when((F.size(candidates) > 0) & (F.size(spans) > 0), _let(F.struct(candidates.alias("candidates"), ordered.alias("events")), walked)).otherwise(candidates)
 
 
 def _judged(text: Column, kind: str) -> Column:
     """Candidates of a kind with the labelers' votes (1, 0, -1) and the classifier's features."""
 
-    def judge(span: Column) -> Column:
-        value, digits = span["value"], F.length(_digits(span["value"]))
-        before = F.substring(text, F.greatest(span["start"] - NEAR, F.lit(0)) + 1, F.least(span["start"], F.lit(NEAR)))
-        after = F.substring(text, span["end"] + 1, F.lit(8))
+    def near(span: Column, data: Column) -> Column:
+        # Bytes are found by place; letters would be counted from the start of the text. Four bytes hold any letter.
+        back = F.least(span["at"], F.lit(4 * NEAR))
+        before = F.substring(F.substring(data, span["at"] - back + 1, back).cast("string"), -NEAR, NEAR)
+        after = F.substring(F.substring(data, span["at"] + F.octet_length(span["value"]) + 1, F.lit(32)).cast("string"), 1, 8)
+        return F.struct(span.alias("span"), before.alias("before"), after.alias("after"), F.length(_digits(span["value"])).alias("digits"))
+
+    def judge(x: Column) -> Column:
+        span, before, after, digits = (x[name] for name in ("span", "before", "after", "digits"))
+        value = span["value"]
         flags = {
             "cue": before.rlike(CUES), "other_cue": before.rlike(OTHER_CUES), "name": before.rlike(NAMES), "unit": after.rlike(UNITS),
             "dated": value.rlike("^(?:19|20)[0-9]{2}\\D|\\D(?:19|20)[0-9]{2}$"), "trunk": value.rlike("^[(]?0"), "is_email": F.lit(kind == "email"), "is_id": F.lit(kind == "id"),
@@ -118,7 +174,7 @@ def _judged(text: Column, kind: str) -> Column:
         misshaped = F.lit(False) if kind != "phone" else digits > 12
         vote = lambda yes, no: F.when(no, -1).when(yes, 1).otherwise(0)
         return F.struct(
-            F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
+            F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), span["at"].alias("at"), F.octet_length(value).alias("bytes"),
             vote(shaped, flags["dated"] | misshaped).alias("form"),
             vote(flags["name"], flags["unit"]).alias("gazetteer"),
             vote(flags["cue"], flags["other_cue"]).alias("context"),
@@ -127,7 +183,8 @@ def _judged(text: Column, kind: str) -> Column:
             *[flag.cast("double").alias(name) for name, flag in flags.items()],
         )
 
-    return F.transform(_matches(text, CANDIDATES[kind], CANDIDATE_NEEDED[kind]), judge)
+    found = _matches(text, CANDIDATES[kind], CANDIDATE_NEEDED[kind])
+    return _let(F.struct(found.alias("spans"), text.cast("binary").alias("data")), lambda x: F.transform(x["spans"], lambda s: _let(near(s, x["data"]), judge)))
 
 
 def labeler_posteriors(counts: dict[tuple[int, ...], int], steps: int = 50) -> dict[tuple[int, ...], float]:
@@ -172,26 +229,26 @@ def _with_candidates(documents: DataFrame, text_col: str) -> DataFrame:
     """Adds a column for each fixed pattern's spans, and ``more``: judged candidates that overlap none of them."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     spans = {kind: fixed_spans(text, kind) for kind in PATTERNS}
-    free = lambda c: ~reduce(lambda a, b: a | b, [_overlaps(F.col(kind), c["start"], c["end"]) for kind in PATTERNS])
     found = documents.withColumns(spans | {"more": F.concat(*[_judged(text, kind) for kind in CANDIDATES])})
-    return found.withColumn("more", F.filter("more", free))
+    return found.withColumn("more", _apart(F.col("more"), F.concat(*PATTERNS)))
 
 
 def find_personal_data(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """``documents`` with the columns email, ip, card, phone and more.
 
-    The first four hold the fixed patterns' spans as (start, end, value), in code
-    points with the end left out; ``more`` holds the learned ones as (kind, start,
-    end), none of which overlaps a fixed one. Columns of these names are replaced.
+    The first four hold the fixed patterns' spans as (start, end, at, value), in code
+    points with the end left out, ``at`` being the first byte; ``more`` holds the learned
+    ones as (kind, start, end, at, bytes), none of which overlaps a fixed one. Columns of these names are replaced.
     A null text has no spans.
     """
     candidates = _with_candidates(documents.select(F.col(text_col).alias("text")), "text").select(F.explode("more").alias("c"))
     accept = _classifier(stored(candidates.select("c.*"), "personal-candidates"))
-    kept = F.transform(F.filter("more", accept), lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
+    kept = F.transform(F.filter("more", accept), lambda c: F.struct(*[c[x].alias(x) for x in PLACE]))
     return _with_candidates(documents, text_col).withColumn("more", kept)
 
 
 KIND_ORDER = (*PATTERNS, "id")
+PLACE = ("kind", "start", "end", "at", "bytes")
 
 
 def _listed(spans: Column) -> Column:
@@ -199,8 +256,9 @@ def _listed(spans: Column) -> Column:
 
 
 def all_spans(more: Column | None = None) -> Column:
-    """Spans by kind, then start, as (kind, start, end); only the fixed ones without ``more``."""
-    fixed = lambda kind: F.transform(F.col(kind), lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    """Spans by kind, then start, as (kind, start, end, at, bytes); only the fixed ones without ``more``."""
+    size = lambda s: F.octet_length(s["value"]).alias("bytes")
+    fixed = lambda kind: F.transform(F.col(kind), lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["at"].alias("at"), size(s)))
     if more is None:
         return F.concat(*[fixed(kind) for kind in PATTERNS])
     both = lambda kind: F.filter(more, lambda s: s["kind"] == kind) if kind not in PATTERNS else F.concat(fixed(kind), F.filter(more, lambda s: s["kind"] == kind))
@@ -208,17 +266,22 @@ def all_spans(more: Column | None = None) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in angle brackets; what overlaps is replaced once."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def add(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        new = F.struct(span["end"].alias("at"), F.concat(done["out"], before, F.lit("<"), F.upper(span["kind"]), F.lit(">")).alias("out"))
-        longer = F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["out"].alias("out"))
-        return F.when(span["start"] >= done["at"], new).otherwise(longer)
-
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, rest)).otherwise(text)
+    """``text`` with every span of ``all_spans`` replaced by its kind in angle brackets; what overlaps is replaced once."""
+
+    def pieces(x: Column) -> Column:
+        def piece(span: Column, n: Column) -> Column:
+            before = F.coalesce(F.get(x["ends"], n - 1), F.lit(0))
+            gap = F.substring(x["data"], before + 1, span["at"] - before).cast("string")
+            return F.when(span["at"] >= before, F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
+
+        end = F.element_at(x["ends"], -1)
+        rest = F.substring(x["data"], end + 1, F.octet_length(x["data"])).cast("string")
+        return F.concat(F.array_join(F.transform(x["spans"], piece), ""), rest)
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["at"].alias("at"), (s["at"] + s["bytes"]).alias("end"), s["kind"].alias("kind"))))
+    ends = lambda rows: _running(F.transform(rows, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    cut = _let(ordered, lambda rows: _let(F.struct(rows.alias("spans"), ends(rows).alias("ends"), text.cast("binary").alias("data")), pieces))
+    return F.when(F.size(spans) > 0, cut).otherwise(text)
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

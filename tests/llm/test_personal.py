@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -76,3 +77,16 @@ def test_reliable_labelers_outweigh_a_random_one():
     counts = {(1, 1, 1): 40, (1, 1, -1): 40, (-1, -1, 1): 40, (-1, -1, -1): 40}
     chance = labeler_posteriors(counts)
     assert chance[1, 1, -1] > 0.9 > 0.1 > chance[-1, -1, 1]
+
+
+def test_many_spans_take_linear_time(spark):
+    def seconds(n):
+        text = "é " + " ".join(f"u{i}@mail.example or 0171 {i % 10_000_000:07}" for i in range(n))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        begun = time.perf_counter()
+        row = find_personal_data(docs).select(masked(F.col("text"), all_spans(F.col("more"))).alias("text"), F.size("email").alias("n")).first()
+        assert row.n == n and "@" not in row.text and row.text.startswith("é <EMAIL> or ")
+        return time.perf_counter() - begun
+
+    few = seconds(2_000)
+    assert seconds(20_000) < 10 * few
