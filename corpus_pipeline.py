@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm import packing, personal, quality, simhash, toxicity
@@ -23,9 +23,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(model.score(F.col("text")) < 0.5)
 
 
+def _text_only(docs: DataFrame) -> DataFrame:
+    """Id, source and text, and all other columns out of reach of the operators' own."""
+    return docs.select("doc_id", "source", "text", F.struct(*[c for c in docs.columns if c not in ("text", "n_chars")]).alias("_rest"))
+
+
+def _with_text(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``docs`` for the rows of ``changed``, with another text and its length."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return changed.select(*[new.get(c, F.col("_rest")[c]).alias(c) for c in docs.columns])
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that their host repeats everywhere."""
-    return quality.assess(docs).where("kept").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return _with_text(docs, quality.assess(_text_only(docs)).where("kept"), F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +48,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each span of personal data replaced by its kind."""
-    found = personal.find_personal_data(docs)
-    text = personal.masked(F.col("text"), personal.all_spans(F.col("more")))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = personal.find_personal_data(_text_only(docs))
+    masked = found.withColumn("text", personal.masked(F.col("text"), personal.all_spans(F.col("more"))))
+    return _with_text(docs, masked, F.col("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
