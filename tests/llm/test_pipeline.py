@@ -36,3 +36,14 @@ def test_repeated_lines_are_taken_out(spark, scratch):
     kept = corpus_pipeline.drop_poor(spark, table, scratch)
     assert kept.columns == table.columns
     assert {(r.doc_id, r.text, r.n_chars) for r in kept.collect()} == {(i, body, len(body)) for i, body in enumerate(bodies)}
+
+
+def test_extra_columns_are_handed_on(spark, scratch):
+    rng = random.Random(6)
+    say = lambda n: " ".join("".join(rng.choices("abcdeinorst", k=6)) for _ in range(n))
+    docs = [(i, say(40) + " jo@mail.example", "en", "site", 0, f"kept {i}", f"email {i}") for i in range(4)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long, kept string, email string")
+    for stage in (corpus_pipeline.drop_poor, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mask_personal_data):
+        out = stage(spark, table, scratch)
+        assert out.columns == table.columns
+        assert {(r.doc_id, r.kept, r.email) for r in out.collect()} == {(i, f"kept {i}", f"email {i}") for i in range(4)}
