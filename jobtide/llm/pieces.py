@@ -5,6 +5,8 @@ character at a time: substring hashes are looked up in the sorted hashes of all
 pieces, and for every position the best total score and the piece that ends there
 are kept as arrays. Characters that no piece covers fall back to byte pieces.
 Among all ways to cut a word the one with the highest sum of piece scores wins.
+Very long words, such as whole texts without spaces, are searched stretch by
+stretch, and each stretch goes on from the scores of the last one.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ BASE = 0x100000001B3
 MASK = (1 << 64) - 1
 # Added to the lowest score for each byte of a character without a piece.
 BYTE_PENALTY = 10.0
-# Characters of a word searched at a time; longer words, which hold no space, are cut here.
+# Longer words are searched one by one.
 LONGEST_WORD = 512
+# Characters of such a word whose pieces are looked up at a time.
+STRETCH = 1 << 16
 # Words whose ids a task remembers.
 REMEMBERED_WORDS = 300_000
 # Characters in one array of equally long words.
@@ -109,25 +113,71 @@ class PieceCoder:
             out.append(np.array(ids[::-1], np.int32).tobytes())
         return out
 
+    def _matches(self, letters: np.ndarray) -> tuple[list[int], list[int], list[int], list[float]]:
+        """(end, size, id, score) of every piece found in a row of characters, by end and size."""
+        found = []
+        hashes = np.zeros(len(letters) + 1, np.uint64)
+        for size in range(1, min(self.lengths[-1], len(letters)) + 1):
+            # The substring one longer is the one that ended a character earlier, and this character.
+            hashes = hashes[:-1] * np.uint64(BASE) + letters[size - 1 :] + np.uint64(1)
+            key = hashes ^ self._salt(size)
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            hit = np.flatnonzero(self.keys[at] == key)
+            found.append((hit + size, np.full(len(hit), size), self.ids[at[hit]], self.scores[at[hit]]))
+        ends, *rest = map(np.concatenate, zip(*found))
+        order = ends.argsort(kind="stable")
+        return ends[order].tolist(), *(column[order].tolist() for column in rest)
+
+    def _search_long(self, word: str) -> bytes:
+        """Ids, as 32-bit numbers, of one word of any length."""
+        letters = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4")
+        steps = (self.fallback * (1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))).tolist()
+        piece, back = np.full(len(word) + 1, -1, np.int32), np.ones(len(word) + 1, np.int32)
+        first, best = 0, [0.0]  # Best scores of the positions from ``first`` on.
+        for start in range(0, len(word), STRETCH):
+            best, first = best[max(0, start - self.lengths[-1]) - first :], max(0, start - self.lengths[-1])
+            stop = min(start + STRETCH, len(word))
+            best += [-np.inf] * (stop - start)
+            done = start - first
+            for end, size, number, score in zip(*self._matches(letters[first:stop])):
+                if end <= start - first:
+                    continue
+                while done < end:
+                    # A character written as bytes is always possible.
+                    done += 1
+                    best[done] = best[done - 1] + steps[first + done - 1]
+                if best[end - size] + score > best[end]:
+                    best[end], piece[first + end], back[first + end] = best[end - size] + score, number, size
+            for end in range(done + 1, len(best)):
+                best[end] = best[end - 1] + steps[first + end - 1]
+        ids, end = [], len(word)
+        while end:
+            if piece[end] >= 0:
+                ids.append(piece[end])
+            else:
+                ids += [self.id_of_byte.get(b, self.unknown) for b in reversed(word[end - 1].encode("utf-8", "replace"))]
+            end -= int(back[end])
+        return np.array(ids[::-1], np.int32).tobytes()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; an empty text has none."""
-        split = []
-        for text in texts:
-            words = WORDS.findall((SPACE + text).replace(" ", SPACE)) if text else []
-            if max(map(len, words), default=0) > LONGEST_WORD:
-                words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-            split.append(words)
+        split = [WORDS.findall((SPACE + text).replace(" ", SPACE)) if text else [] for text in texts]
         new = set().union(*split) - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known, new = {}, set().union(*split)
+        long = [w for w in new if len(w) > LONGEST_WORD]
         by_length: dict[int, list[str]] = {}
-        for word in new:
+        for word in new.difference(long):
             by_length.setdefault(len(word), []).append(word)
         for length, words in by_length.items():
             step = max(1, BATCH_CHARACTERS // length)
             for i in range(0, len(words), step):
                 self.known.update(zip(words[i : i + step], self._search(words[i : i + step])))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        self.known.update((w, self._search_long(w)) for w in long)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        for word in long:  # Too large to remember.
+            del self.known[word]
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids; the space that every text was given at its start is taken off."""

@@ -23,12 +23,14 @@ def test_round_trip_and_best_score(spark):
 
     rng = random.Random(3)
     words = ["the", "unpacking", "Zürich", "漢字", "\n", "\t", "😀", "", "42", "x" * 40]
-    texts = [None, "", " ", "   ", "a", " lead", "trail ", "z" * 3000] + [" ".join(rng.choices(words, k=30)) for _ in range(40)]
+    texts = [None, "", " ", "   ", "a", " lead", "trail ", "z" * 3000, "漢字かな交じり文" * 400] + [" ".join(rng.choices(words, k=30)) for _ in range(40)]
+    # Without spaces, longer than what is searched at a time.
+    texts.append("".join(rng.choices(["the", "unpacking", "漢字", "😀", "\n", "42"], k=30_000)))
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, ids int").repartition(3)
     got = {r.doc_id: r for r in encode_documents(docs, path).collect()}
     assert {i: r.decoded for i, r in got.items()} == {i: t or "" for i, t in enumerate(texts)}
     value = lambda i: coder.score_of.get(i, lowest)
     for i, text in enumerate(texts):
-        if text and text != "z" * 3000:
+        if text:
             assert abs(sum(map(value, got[i].ids)) - best(text)) < 1e-6 * abs(best(text)), text
     assert encode_documents(docs.limit(0), path).collect() == []
