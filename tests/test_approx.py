@@ -31,6 +31,12 @@ def test_distinct_companies_within_five_percent(spark, folder):
         assert r.rows == rows
 
 
+def test_distinct_companies_hold_one_sketch_per_board_and_run(spark):
+    plan = reports.approx_distinct_companies_by_run(spark, tables("sf0.01"))._jdf.queryExecution().sparkPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("export_row" in line for line in sketches)
+
+
 def test_experience_deciles_within_rank_error(spark, folder):
     from jobtide.plans import daily
 
