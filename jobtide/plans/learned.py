@@ -67,13 +67,17 @@ def learned_industry_classifier(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- skills
 def skill_phrases(text: Column) -> Column:
     """Words of a text, Korean ones also without up to three last letters (particles), and pairs of neighbouring words."""
-    words = F.regexp_extract_all(text, F.lit(SKILL_WORDS), F.lit(0))
     stems = lambda w: F.transform(
         F.sequence(F.greatest(F.length(w) - 3, F.least(F.length(w), F.lit(2))), F.length(w)), lambda n: F.substring(w, F.lit(1), n)
     )
     forms = lambda w: F.when(w.rlike("^[가-힣]"), stems(w)).otherwise(F.array(w))
-    pairs = F.transform(words, lambda w, i: F.transform(forms(w), lambda form: F.concat_ws(" ", F.get(words, i - 1), form)))
-    return F.array_distinct(F.concat(F.flatten(F.transform(words, forms)), F.flatten(pairs)))
+
+    def phrases(words: Column) -> Column:
+        pairs = F.transform(words, lambda w, i: F.transform(forms(w), lambda form: F.concat_ws(" ", F.get(words, i - 1), form)))
+        return F.array_distinct(F.concat(F.flatten(F.transform(words, forms)), F.flatten(pairs)))
+
+    # As the only element of an array, the words are found once and not again for every pair.
+    return F.flatten(F.transform(F.array(F.regexp_extract_all(text, F.lit(SKILL_WORDS), F.lit(0))), phrases))
 
 
 def fit_skill_phrases(reviews: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -28,6 +29,15 @@ def test_skills_of_odd_texts(spark):
     assert dict(map(tuple, learned.extract_skills(texts, phrases, "id").collect())) == {1: ["Power BI", "Python"], 2: [], 3: [], 4: []}
 
 
+def test_skill_phrases_of_a_long_text(spark):
+    # A made-up text of 20,000 words, which takes minutes if it is split again for each of them.
+    text = spark.createDataFrame([(" ".join(f"w{n % 500}" for n in range(20_000)),)], "text string")
+    began = time.monotonic()
+    found = text.select(learned.skill_phrases(F.col("text"))).first()[0]
+    assert set(found) == {f"w{n}" for n in range(500)} | {f"w{(n - 1) % 500} w{n}" for n in range(500)}
+    assert time.monotonic() - began < 20
+
+
 def test_industries_of_held_out_postings(spark):
     lines = learned.rule_labelled_texts(spark, tables("sf0.01")).where("industry_class <> '기타'")
     lines = lines.select("text", "industry_class").dropDuplicates(["text"]).cache()
