@@ -38,6 +38,8 @@ STRETCH = 1 << 16
 REMEMBERED_WORDS = 300_000
 # Characters in one array of equally long words.
 BATCH_CHARACTERS = 1 << 20
+# Stands for a character that isn't the last one of its piece.
+INSIDE = -2
 
 
 def _hash(text: str) -> int:
@@ -101,18 +103,30 @@ class PieceCoder:
                 total = best[end - size] + self.scores[at]
                 better = (self.keys[at] == key) & (total > best[end])
                 best[end][better], back[end][better], piece[end][better] = total[better], size, self.ids[at[better]]
-        out = []
-        for n, word in enumerate(words):
-            ids, end = [], length
-            while end:
-                if piece[end, n] >= 0:
-                    ids.append(piece[end, n])
-                else:
-                    ids += [self.id_of_byte.get(b, self.unknown) for b in reversed(word[end - 1].encode("utf-8", "replace"))]
-                end -= back[end, n]
-            out.append(np.array(ids[::-1], np.int32).tobytes())
+        # All words go back from their ends together: at the last character of each piece stands its id.
+        cut, chosen = np.full(count, length), np.empty((length, count), np.int32)
+        for end in range(length, 0, -1):
+            here = cut == end
+            chosen[end - 1] = np.where(here, piece[end], INSIDE)
+            cut = np.where(here, end - back[end], cut)
+        chosen = chosen.T
+        taken = chosen >= 0
+        ids, ends = chosen[taken].tobytes(), (4 * taken.sum(axis=1).cumsum()).tolist()
+        out = [ids[start:end] for start, end in zip([0, *ends], ends)]
+        for n in np.flatnonzero((chosen == -1).any(axis=1)).tolist():
+            out[n] = self._with_bytes(words[n], chosen[n].tolist())
         return out
 
+    def _with_bytes(self, word: str, chosen: list[int]) -> bytes:
+        """Ids, as 32-bit numbers, of a word in which some characters have no piece."""
+        ids = []
+        for character, number in zip(word, chosen):
+            if number >= 0:
+                ids.append(number)
+            elif number != INSIDE:
+                ids += [self.id_of_byte.get(b, self.unknown) for b in character.encode("utf-8", "replace")]
+        return np.array(ids, np.int32).tobytes()
+
     def _matches(self, letters: np.ndarray) -> tuple[list[int], list[int], list[int], list[float]]:
         """(end, size, id, score) of every piece found in a row of characters, by end and size."""
         found = []

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 
 from jobtide.llm.pieces import PieceCoder, encode_documents
 
@@ -34,3 +35,21 @@ def test_round_trip_and_best_score(spark):
         if text:
             assert abs(sum(map(value, got[i].ids)) - best(text)) < 1e-6 * abs(best(text)), text
     assert encode_documents(docs.limit(0), path).collect() == []
+
+
+def test_words_are_cut_together():
+    coder = PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = ["▁" + "".join(random.Random(n).choices("abcdefgh", k=9)) for n in range(5000)]
+    calls = 0
+
+    def count(frame, event, argument):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        found = coder._search(words)
+    finally:
+        sys.setprofile(None)
+    assert ["".join(coder.text_of[i] for i in memoryview(ids).cast("i")) for ids in found] == words
+    assert calls < len(words)
