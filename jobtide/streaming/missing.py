@@ -88,4 +88,12 @@ def start_missing_file_alerts(lines: DataFrame, alerts_dir: str, checkpoint: str
     """Append the alerts to the Parquet table ``alerts_dir``, each one once."""
     writer = missing_file_alerts(lines, due).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(alerts_dir)
+    # Only boards have a state, however large the files are. A stream takes over the setting when it
+    # starts, and every partition more would be an empty task with a Python worker in each batch.
+    conf, name = lines.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(name)
+    conf.set(name, str(len(schema.BOARD_FILES)))
+    try:
+        return writer.start(alerts_dir)
+    finally:
+        conf.set(name, usual)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from jobtide.schema import BOARD_FILES
 from jobtide.streaming.exports import export_stream
@@ -42,3 +43,18 @@ def test_alerts_equal_plain_search_also_after_a_restart(spark, scratch):
         start_missing_file_alerts(export_stream(spark, landing, schema, 1), alerts, scratch + "/ckpt").awaitTermination()
         got = [tuple(r) for r in spark.read.schema(ALERT).parquet(alerts).collect()]
         assert len(got) == len(set(got)) and set(got) == plain(done)
+
+
+def test_state_has_a_partition_for_each_board_on_any_cluster(spark, scratch):
+    lines = [line(1, "2026-06-02", "wanted", "2026-06-02 09:45"), line(2, "2026-06-03", "wanted", "2026-06-03 10:30")]
+    spark.createDataFrame(lines, EXPORT_SCHEMA).coalesce(1).write.parquet(scratch + "/landing")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        stream = export_stream(spark, scratch + "/landing", spark.createDataFrame([], EXPORT_SCHEMA).schema)
+        start_missing_file_alerts(stream, scratch + "/alerts", scratch + "/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([x for x in os.listdir(scratch + "/ckpt/state/0") if x.isdigit()]) == len(BOARD_FILES)
+    assert {tuple(r) for r in spark.read.schema(ALERT).parquet(scratch + "/alerts").collect()} == plain(lines)
